@@ -19,31 +19,30 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def assign_surrogate_keys(
-    rows: DataFrame,
+def new_surrogate_keys(
+    fresh: DataFrame,
     keys: Sequence[str],
-    existing: DataFrame | None = None,
+    existing_ids: DataFrame | None = None,
     id_col: str = "id",
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """``(keys..., id)`` for every distinct key of ``rows`` and of ``existing``.
+    """``(keys..., id)`` for the distinct keys of ``fresh``, numbered after ``existing_ids``.
 
-    ``existing`` holds ``keys`` and ``id_col`` of keys numbered before; their
-    ids are kept and new keys are numbered after the largest of them. Keys
-    must not be NULL.
+    ``fresh`` must hold only keys that have no id yet; ``existing_ids`` is a
+    frame with column ``id_col`` of ids already given out.
     """
     keys = list(keys)
-    fresh = rows.select(*keys).distinct()
-    if existing is not None:
-        kept = existing.select(*keys, id_col)
-        fresh = fresh.join(kept.select(*keys), keys, "left_anti")
-    bucketed = fresh.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    bucketed = (
+        fresh.select(*keys)
+        .distinct()
+        .withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    )
     numbered = bucketed.withColumn(
         "_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
     )
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    if existing is not None:
-        largest = kept.agg(
+    if existing_ids is not None:
+        largest = existing_ids.agg(
             F.lit(-1).alias("_bucket"), F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_size")
         )
         sizes = sizes.unionByName(largest)
@@ -55,9 +54,27 @@ def assign_surrogate_keys(
             F.lit(0),
         ).alias("_offset"),
     )
-    new_ids = numbered.join(F.broadcast(offsets), "_bucket").select(
+    return numbered.join(F.broadcast(offsets), "_bucket").select(
         *keys, (F.col("_offset") + F.col("_n")).cast("bigint").alias(id_col)
     )
+
+
+def assign_surrogate_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    existing: DataFrame | None = None,
+    id_col: str = "id",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``(keys..., id)`` for every distinct key of ``rows`` and of ``existing``.
+
+    ``existing`` holds ``keys`` and ``id_col`` of keys numbered before; their
+    ids are kept and new keys are numbered after the largest of them. Keys
+    must not be NULL.
+    """
+    keys = list(keys)
     if existing is None:
-        return new_ids
-    return kept.unionByName(new_ids)
+        return new_surrogate_keys(rows, keys, None, id_col, buckets)
+    kept = existing.select(*keys, id_col)
+    fresh = rows.select(*keys).distinct().join(kept.select(*keys), keys, "left_anti")
+    return kept.unionByName(new_surrogate_keys(fresh, keys, kept, id_col, buckets))

@@ -79,8 +79,8 @@ def movie_fields(movies: DataFrame) -> DataFrame:
     )
 
 
-def movie_attributes(movies: DataFrame) -> DataFrame:
-    """Typed movie record per requested title.
+def movie_attributes(movies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed movie record per requested title (plus the ``keep`` columns).
 
     Dates from ``Released``/``DVD`` and the ``Year`` range, runtime in minutes,
     the six list fields as arrays, the series flag, box office and vote count.
@@ -92,6 +92,7 @@ def movie_attributes(movies: DataFrame) -> DataFrame:
     lists = {name: mf.split_list(field[key]).alias(name) for key, name in LIST_FIELDS}
     return movies.select(
         "title",
+        *keep,
         mf.not_available_to_null(field["Title"]).alias("full_title"),
         start_year.alias("start_year_date"),
         end_year.alias("end_year_date"),

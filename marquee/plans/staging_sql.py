@@ -22,7 +22,7 @@ def _year_part(text: str) -> str:
     return f"CASE WHEN regexp_matches({text}, '^[0-9]{{4}}$') THEN make_date(CAST({text} AS INTEGER), 1, 1) END"
 
 
-def _score(v: str) -> str:
+def score_sql(v: str) -> str:
     left = _decimal_double(f"split_part({v}, '/', 1)")
     right = _decimal_double(f"substr({v}, instr({v}, '/') + 1)")
     quotient = f"try_cast(trunc({left} / nullif({right}, 0) * 100) AS BIGINT)"
@@ -33,7 +33,7 @@ def _score(v: str) -> str:
     )
 
 
-def _imdb(text: str) -> str:
+def imdb_sql(text: str) -> str:
     return (
         f"CASE WHEN regexp_matches({text}, {_DECIMAL}) "
         f"THEN CAST(round(CAST({text} AS DECIMAL(38,9)) * 10) AS BIGINT) END"
@@ -117,8 +117,8 @@ SELECT title, {field('Type')} AS type,
 FROM latest_movies"""
 
 IMDB_RATING_PERCENT = f"""{SNAPSHOT_PRELUDE}
-SELECT title, {_imdb(field('imdbRating'))} AS score_percent
-FROM latest_movies WHERE {_imdb(field('imdbRating'))} IS NOT NULL"""
+SELECT title, {imdb_sql(field('imdbRating'))} AS score_percent
+FROM latest_movies WHERE {imdb_sql(field('imdbRating'))} IS NOT NULL"""
 
 _RATINGS_CTE = """,
 ratings AS (
@@ -130,13 +130,13 @@ ratings AS (
 )"""
 
 REVIEW_SCORE_NORMALIZE = f"""{SNAPSHOT_PRELUDE}{_RATINGS_CTE}
-SELECT title, position, source, value, {_score('value')} AS score_percent FROM ratings"""
+SELECT title, position, source, value, {score_sql('value')} AS score_percent FROM ratings"""
 
 REVIEW_SCORES = f"""{SNAPSHOT_PRELUDE}{_RATINGS_CTE}
-SELECT title, source AS reviewer, {_score('value')} AS score_percent FROM ratings
+SELECT title, source AS reviewer, {score_sql('value')} AS score_percent FROM ratings
 UNION ALL
-SELECT title, 'IMDb' AS reviewer, {_imdb(field('imdbRating'))} AS score_percent
-FROM latest_movies WHERE {_imdb(field('imdbRating'))} IS NOT NULL"""
+SELECT title, 'IMDb' AS reviewer, {imdb_sql(field('imdbRating'))} AS score_percent
+FROM latest_movies WHERE {imdb_sql(field('imdbRating'))} IS NOT NULL"""
 
 REVIEWER_LIST = f"""{SNAPSHOT_PRELUDE}{_RATINGS_CTE}
 SELECT DISTINCT reviewer FROM (
