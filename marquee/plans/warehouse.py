@@ -175,8 +175,10 @@ def refresh(
     """
     spark = store.spark
     prev = store.load(version - 1)
-    rev_new = new_images(revenue_feed).select(*RAW_REVENUE_COLUMNS)
-    mov_new = new_images(movie_feed)
+    # The batch's new images feed every step below; staging them once keeps
+    # the latest-table ranking and JSON parsing from running once per step.
+    rev_new = store.stage("revenue_images", version, new_images(revenue_feed).select(*RAW_REVENUE_COLUMNS))
+    mov_new = store.stage("movie_images", version, new_images(movie_feed))
     attributes = movie_attributes(mov_new, keep=("_is_update",))
 
     dates = rev_new.select(F.col("date").alias("date_value")).unionByName(_dates_of_movies(attributes))
