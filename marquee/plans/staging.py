@@ -19,6 +19,7 @@ from marquee.sources import tables
 from marquee.sources.movie_json import file_elements, string_field, valid_files
 from marquee.sources.tables import RAW_REVENUE_COLUMNS
 from marquee.session import work_path
+from marquee.sources.storage import overwrite_partitions
 
 
 def revenue_latest_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +120,13 @@ def movie_file_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return elements.select("source_name", "position", "api_call_title", "response_flag")
 
 
-def load_movie_files(files: DataFrame, raw_table: str) -> DataFrame:
+def load_movie_files(files: DataFrame, raw_table: str, load_id: str | None = None) -> DataFrame:
     """Append the valid files to the raw movie table; invalid files are skipped.
 
     The raw table keeps the lineage columns and ``response``, the parsed
-    array as a variant. Returns the appended files with ``element_count``,
-    read back from the table.
+    array as a variant. With ``load_id`` the files are written as that
+    load's partition, replacing it when the load is repeated. Returns the
+    whole raw table with ``element_count``.
     """
     valid = valid_files(files).select(
         "stg_created_date",
@@ -133,7 +135,10 @@ def load_movie_files(files: DataFrame, raw_table: str) -> DataFrame:
         F.col("document").alias("response"),
         "element_count",
     )
-    valid.write.mode("append").parquet(raw_table)
+    if load_id is None:
+        valid.write.mode("append").parquet(raw_table)
+    else:
+        overwrite_partitions(valid.withColumn("load_id", F.lit(load_id)), raw_table, "load_id")
     return files.sparkSession.read.parquet(raw_table)
 
 

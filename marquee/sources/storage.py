@@ -14,6 +14,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Parquet table.
+
+    A write that failed before its commit leaves only a hidden temporary
+    folder, which readers ignore, so it does not count.
+    """
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed table is already there; read it back.
+
+    Used for a batch's intermediate results: when the batch is replayed
+    after a failure, results already committed are reused instead of being
+    recomputed from state the batch may already have changed.
+    """
+    spark = df.sparkSession
+    if not exists(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def overwrite(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
