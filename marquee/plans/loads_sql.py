@@ -98,3 +98,7 @@ SELECT source_name, max(source_modified_date) AS source_modified_date,
        coalesce(max(source_modified_date) < (SELECT max(source_modified_date) FROM revenue_loads), FALSE)
          AS older_than_loaded
 FROM revenue_lines GROUP BY source_name"""
+
+REJECT_SUMMARY = f"""{RECORDS_PRELUDE}
+SELECT source_name, column_name, error, count(*) AS rejected
+FROM classified WHERE NOT accepted GROUP BY source_name, column_name, error"""

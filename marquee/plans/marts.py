@@ -165,6 +165,15 @@ def ranked_factors(spark: SparkSession, folder: str) -> DataFrame:
     return mo.rank_labels(labelled, "factor").select("factor", "rank", "label", "total_revenue")
 
 
+def distributor_revenues(spark: SparkSession, folder: str) -> DataFrame:
+    """Total fact revenue per known distributor; rows of the unknown marker are left out."""
+    fact = snapshot(spark, folder).fact_rows
+    named = fact.select(known_distributor("distributor").alias("distributor"), "revenue").where(
+        F.col("distributor").isNotNull()
+    )
+    return named.groupBy("distributor").agg(F.sum("revenue").cast("bigint").alias("total_revenue"))
+
+
 def movie_revenue_star(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact row of a known movie joined with the movie's release date."""
     snap = snapshot(spark, folder)
@@ -194,4 +203,5 @@ __all__ = [
     "top_factor_ranking",
     "ranked_factors",
     "movie_revenue_star",
+    "distributor_revenues",
 ]

@@ -115,3 +115,7 @@ MOVIE_REVENUE_STAR = f"""{SNAPSHOT_PRELUDE}
 SELECT f.title, f.date, f.revenue, f.theaters, nullif(f.distributor, '-') AS distributor,
        {day_date(field('Released', 'm.element'))} AS release_date
 FROM fact_rows f JOIN latest_movies m USING (title)"""
+
+DISTRIBUTOR_REVENUES = f"""{SNAPSHOT_PRELUDE}
+SELECT distributor, CAST(sum(revenue) AS BIGINT) AS total_revenue
+FROM fact_rows WHERE distributor <> '-' GROUP BY distributor"""
