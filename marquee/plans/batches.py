@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.changes import new_images
 from marquee.operators.marts import as_labelled, sum_mart, member_mart, title_mart, union_all
-from marquee.plans.model import FIRST_RUN_AT, SECOND_RUN_AT, Snapshot, two_runs
+from marquee.plans.model import FIRST_RUN_AT, SECOND_RUN_AT, Snapshot, staged, two_runs
 from marquee.plans.warehouse import (
     Warehouse,
     WarehouseStore,
@@ -54,6 +54,7 @@ class MergedWarehouse:
     after_first: Warehouse
     after_second: Warehouse
     partials_before: DataFrame
+    runs: TwoBatches
 
 
 def two_batches(spark: SparkSession, folder: str) -> TwoBatches:
@@ -70,12 +71,13 @@ def movie_partials(fact: DataFrame) -> DataFrame:
 
 def merge_two_batches(spark: SparkSession, folder: str) -> MergedWarehouse:
     """Load the first batch, keep the per-movie partials, then merge the second batch."""
-    runs = two_batches(spark, folder)
     store = WarehouseStore(spark, work_path(spark, "warehouse"))
+    first, second = two_runs(spark, folder)
+    runs = TwoBatches(spark, staged(first, f"{store.root}/_runs/1"), staged(second, f"{store.root}/_runs/2"))
     after_first = full_load(store, runs.first.revenues, runs.first.movies, FIRST_RUN_AT)
     partials = overwrite(movie_partials(after_first.fact_revenues), f"{store.root}/_partials/v=1")
     after_second = refresh(store, 2, runs.second.revenues, runs.revenue_feed, runs.movie_feed, SECOND_RUN_AT)
-    return MergedWarehouse(store, after_first, after_second, partials)
+    return MergedWarehouse(store, after_first, after_second, partials, runs)
 
 
 def revenue_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,11 +164,10 @@ def warehouse_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys where the incrementally merged fact differs from a full rebuild of the same data."""
     merged = merge_two_batches(spark, folder)
-    runs = two_batches(spark, folder)
     incremental = fact_view(merged.after_second).select(
         "title", "date", F.col("revenue").alias("incremental_revenue")
     )
-    rebuild = runs.second.fact_rows.select("title", "date", F.col("revenue").alias("rebuild_revenue"))
+    rebuild = merged.runs.second.fact_rows.select("title", "date", F.col("revenue").alias("rebuild_revenue"))
     both = incremental.join(rebuild, ["title", "date"], "full_outer")
     return both.where(~F.col("incremental_revenue").eqNullSafe(F.col("rebuild_revenue")))
 

@@ -24,6 +24,7 @@ from marquee.operators.latest import latest_movies, latest_revenues, one_row_per
 from marquee.operators.marts import movie_totals
 from marquee.operators.movies import movie_attributes
 from marquee.sources import tables
+from marquee.sources.storage import overwrite
 
 # Files modified before this instant form the first of two warehouse runs in
 # the two-run jobs (initial load, then everything that arrived since).
@@ -79,6 +80,29 @@ class Snapshot:
         return self.revenues.join(self.known_titles, "title", "left_anti")
 
 
+@dataclass
+class StagedSnapshot(Snapshot):
+    """A snapshot whose latest tables were computed once and written to ``root``.
+
+    Jobs that read the latest tables several times (change feeds, merges,
+    recomputation of touched keys) then rank the raw history only once.
+    """
+
+    root: str = ""
+
+    @cached_property
+    def revenues(self) -> DataFrame:
+        return overwrite(latest_revenues(self.raw_revenues), f"{self.root}/revenues_per_day")
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        return overwrite(latest_movies(self.movie_files), f"{self.root}/movies_details")
+
+
+def staged(snap: Snapshot, root: str) -> StagedSnapshot:
+    return StagedSnapshot(snap.raw_revenues, snap.movie_files, root)
+
+
 def snapshot(spark: SparkSession, folder: str, before: dt.datetime | None = None) -> Snapshot:
     """Snapshot of the staged tables in ``folder``.
 

@@ -33,7 +33,7 @@ from marquee.operators.changes import INSERT, change_feed, new_images
 from marquee.operators.latest import one_row_per_title_date
 from marquee.operators.merge import AUDIT_COLUMNS, insert_new_members, upsert
 from marquee.operators.movies import IMDB_REVIEWER, movie_attributes, review_scores
-from marquee.sources.storage import overwrite, overwrite_partitions, read_or_empty
+from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty
 from marquee.sources.tables import RAW_REVENUE_COLUMNS, RAW_REVENUE_SCHEMA
 
 _AUDIT = "created_date timestamp_ntz, updated_date timestamp_ntz"
@@ -163,7 +163,7 @@ def _scores_per_key(movies: DataFrame) -> DataFrame:
 def refresh(
     store: WarehouseStore,
     version: int,
-    current_revenues: DataFrame,
+    current_revenues: DataFrame | None,
     revenue_feed: DataFrame,
     movie_feed: DataFrame,
     now: dt.datetime,
@@ -171,7 +171,8 @@ def refresh(
     """Apply one batch of changes and persist the tables as ``version``.
 
     ``current_revenues`` is the latest-revenue table after the batch; it is
-    read only for the ``(title, date)`` keys the batch touches.
+    read only for the ``(title, date)`` keys the batch touches. ``None``
+    means the feed's new images are the whole table (a first load).
     """
     spark = store.spark
     prev = store.load(version - 1)
@@ -225,7 +226,8 @@ def refresh(
     pending = store.save("pending_revenues", version, carried.join(titles, "title", "left_anti"))
 
     touched = ready.select("title", "date").distinct()
-    winners = one_row_per_title_date(current_revenues.join(touched, ["title", "date"], "left_semi"))
+    current = rev_new if current_revenues is None else current_revenues.select(*RAW_REVENUE_COLUMNS)
+    winners = one_row_per_title_date(current.join(touched, ["title", "date"], "left_semi"))
     distributor_keys = dim_distributors.select("distributor", F.col("id").alias("distributor_id"))
     fact_source = (
         winners.join(movie_keys, "title")
@@ -249,6 +251,20 @@ class _FactMerge:
     fact_changes: DataFrame
 
 
+# Fact row ids combine the movie id with the day number of the date.
+DAYS_PER_MOVIE = 1_000_000
+
+
+def fact_row_id():
+    """A fact row's id from its key: ``movie_id * 10^6 + days since 1900-01-01``.
+
+    Unique and stable for a (movie, date) key, so new rows need no numbering
+    pass and an update keeps the id.
+    """
+    days = F.datediff(F.col("date_id"), F.lit("1900-01-01").cast("date"))
+    return (F.col("movie_id") * F.lit(DAYS_PER_MOVIE) + days).cast("bigint")
+
+
 def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.datetime) -> _FactMerge:
     """Upsert ``source`` into the fact by (movie, date), rewriting only touched months.
 
@@ -261,7 +277,7 @@ def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.
     months = staged.select(month.alias("month")).distinct()
     fact_all = store.table("fact_revenues", version)
     target = fact_all.join(months, "month", "left_semi").drop("month")
-    merged = upsert(target, staged, ["movie_id", "date_id"], now, existing_ids=fact_all.select("id"))
+    merged = upsert(target, staged, ["movie_id", "date_id"], now, id_from_keys=fact_row_id())
     merged = merged.withColumn("month", month)
 
     keys = staged.select("movie_id", "date_id")
@@ -270,14 +286,16 @@ def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.
     )
     after = staged.select("movie_id", "date_id", "revenue", F.lit(1).alias("sign"))
     changes = store.stage("fact_changes", version, before.unionByName(after))
-    merged = store.stage("fact_months", version, merged)
+    if exists(store.spark, store.path("fact_revenues")):
+        # The merge reads the months it replaces, so it is staged first.
+        merged = store.stage("fact_months", version, merged)
     overwrite_partitions(merged, store.path("fact_revenues"), "month")
     return _FactMerge(store.table("fact_revenues", version), changes)
 
 
 def full_load(store: WarehouseStore, revenues: DataFrame, movies: DataFrame, now: dt.datetime) -> Warehouse:
     """Build the warehouse from scratch as batch version 1."""
-    return refresh(store, 1, revenues, as_inserts(revenues.select(*RAW_REVENUE_COLUMNS)), as_inserts(movies), now)
+    return refresh(store, 1, None, as_inserts(revenues.select(*RAW_REVENUE_COLUMNS)), as_inserts(movies), now)
 
 
 def fact_view(wh: Warehouse) -> DataFrame:
