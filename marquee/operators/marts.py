@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +35,40 @@ def movie_totals(fact: DataFrame, key: str = "title") -> DataFrame:
     )
 
 
-def member_mart(totals: DataFrame, movies: DataFrame, list_column: str, label: str, key: str = "title") -> DataFrame:
-    """Sum of movie revenue per list member; a member listed twice counts twice."""
-    per_movie = totals.join(movies.select(key, list_column), key, "inner")
+def per_movie_table(totals: DataFrame, movies: DataFrame, key: str = "title") -> DataFrame:
+    """Per-movie totals joined once with the movie attributes every mart needs.
+
+    One row per movie, so it stays small next to the fact; persisting it lets
+    all marts of one query share a single pass over the fact.
+    """
+    wanted = [key, *[column for _, column, _ in MEMBER_MARTS], "rated", "release_date"]
+    return totals.join(movies.select(*[c for c in wanted if c in movies.columns]), key, "inner")
+
+
+def _member(per_movie: DataFrame, list_column: str, label: str) -> DataFrame:
     members = per_movie.select(F.explode(list_column).alias(label), "revenue")
     return members.groupBy(label).agg(F.sum("revenue").cast("bigint").alias("total_revenue"))
 
 
+def _sum_by(per_movie: DataFrame, label_expr: Column, label: str) -> DataFrame:
+    return per_movie.groupBy(label_expr.alias(label)).agg(F.sum("revenue").cast("bigint").alias("total_revenue"))
+
+
+def _mean_by(per_movie: DataFrame, label_expr: Column, label: str) -> DataFrame:
+    grouped = per_movie.select(label_expr.alias(label), "revenue", "days").where(F.col(label).isNotNull())
+    sums = grouped.groupBy(label).agg(F.sum("revenue").alias("_revenue"), F.sum("days").alias("_days"))
+    return sums.select(label, mf.rounded_mean("_revenue", "_days").alias("total_revenue"))
+
+
+def member_mart(totals: DataFrame, movies: DataFrame, list_column: str, label: str, key: str = "title") -> DataFrame:
+    """Sum of movie revenue per list member; a member listed twice counts twice."""
+    return _member(totals.join(movies.select(key, list_column), key, "inner"), list_column, label)
+
+
 def sum_mart(totals: DataFrame, movies: DataFrame, label_expr: Column, label: str, key: str = "title") -> DataFrame:
     """Sum of movie revenue per label of the movie (NULL labels form one group)."""
     per_movie = totals.join(movies.select(key, label_expr.alias(label)), key, "inner")
-    return per_movie.groupBy(label).agg(F.sum("revenue").cast("bigint").alias("total_revenue"))
+    return _sum_by(per_movie, F.col(label), label)
 
 
 def mean_mart(totals: DataFrame, movies: DataFrame, label_expr: Column, label: str, key: str = "title") -> DataFrame:
@@ -54,38 +78,32 @@ def mean_mart(totals: DataFrame, movies: DataFrame, label_expr: Column, label: s
     ``(revenue, days)`` partials.
     """
     per_movie = totals.join(movies.select(key, label_expr.alias(label)), key, "inner")
-    grouped = per_movie.where(F.col(label).isNotNull()).groupBy(label).agg(
-        F.sum("revenue").alias("_revenue"), F.sum("days").alias("_days")
-    )
-    return grouped.select(label, mf.rounded_mean("_revenue", "_days").alias("total_revenue"))
+    return _mean_by(per_movie, F.col(label), label)
 
 
 def title_mart(totals: DataFrame, key: str = "title") -> DataFrame:
     return totals.select(F.col(key).alias("title"), F.col("revenue").alias("total_revenue"))
 
 
-def release_month(movies: DataFrame) -> Column:
-    return mf.month_label("release_date")
-
-
-def release_year(movies: DataFrame) -> Column:
-    return F.year("release_date")
+def marts_from_per_movie(per_movie: DataFrame) -> dict[str, DataFrame]:
+    """The nine marts by name from a ``per_movie_table``."""
+    marts = {name: _member(per_movie, column, label) for name, column, label in MEMBER_MARTS}
+    marts["movies_revenues"] = title_mart(per_movie)
+    marts["per_month_revenues"] = _mean_by(per_movie, mf.month_label("release_date"), "release_month")
+    marts["per_year_revenues"] = _mean_by(per_movie, F.year("release_date"), "release_year")
+    marts["per_rated_revenues"] = _sum_by(per_movie, F.col("rated"), "rated")
+    return marts
 
 
 def all_marts(totals: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The nine marts by name, from per-movie totals and movie attributes.
 
     ``movies`` needs ``title``, the five list columns, ``rated`` and
-    ``release_date``.
+    ``release_date``. The joined per-movie table is persisted so the marts
+    of one query share it.
     """
-    marts = {
-        name: member_mart(totals, movies, column, label) for name, column, label in MEMBER_MARTS
-    }
-    marts["movies_revenues"] = title_mart(totals)
-    marts["per_month_revenues"] = mean_mart(totals, movies, mf.month_label("release_date"), "release_month")
-    marts["per_year_revenues"] = mean_mart(totals, movies, F.year("release_date"), "release_year")
-    marts["per_rated_revenues"] = sum_mart(totals, movies, F.col("rated"), "rated")
-    return marts
+    per_movie = per_movie_table(totals, movies).persist(StorageLevel.MEMORY_AND_DISK)
+    return marts_from_per_movie(per_movie)
 
 
 def as_labelled(mart: DataFrame, name: str) -> DataFrame:
