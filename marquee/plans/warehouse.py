@@ -226,8 +226,15 @@ def refresh(
     pending = store.save("pending_revenues", version, carried.join(titles, "title", "left_anti"))
 
     touched = ready.select("title", "date").distinct()
-    current = rev_new if current_revenues is None else current_revenues.select(*RAW_REVENUE_COLUMNS)
-    winners = one_row_per_title_date(current.join(touched, ["title", "date"], "left_semi"))
+    if current_revenues is None:
+        current = rev_new.join(touched, ["title", "date"], "left_semi")
+    elif "month" in current_revenues.columns:
+        # A table partitioned by month is read only in the months touched.
+        months = months_of(touched.select(F.trunc("date", "month").alias("month")))
+        current = current_revenues.where(F.col("month").isin(months)).join(touched, ["title", "date"], "left_semi")
+    else:
+        current = current_revenues.join(touched, ["title", "date"], "left_semi")
+    winners = one_row_per_title_date(current.select(*RAW_REVENUE_COLUMNS))
     distributor_keys = dim_distributors.select("distributor", F.col("id").alias("distributor_id"))
     fact_source = (
         winners.join(movie_keys, "title")
@@ -251,6 +258,15 @@ class _FactMerge:
     fact_changes: DataFrame
 
 
+def months_of(frame: DataFrame) -> list:
+    """The distinct values of a one-column frame of months, for partition pruning.
+
+    At most one value per calendar month, so the list stays small whatever
+    the data size.
+    """
+    return [row[0] for row in frame.distinct().collect()]
+
+
 # Fact row ids combine the movie id with the day number of the date.
 DAYS_PER_MOVIE = 1_000_000
 
@@ -274,9 +290,8 @@ def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.
     """
     staged = store.stage("fact_source", version, source)
     month = F.trunc("date_id", "month")
-    months = staged.select(month.alias("month")).distinct()
-    fact_all = store.table("fact_revenues", version)
-    target = fact_all.join(months, "month", "left_semi").drop("month")
+    months = months_of(staged.select(month.alias("month")))
+    target = store.table("fact_revenues", version).where(F.col("month").isin(months)).drop("month")
     merged = upsert(target, staged, ["movie_id", "date_id"], now, id_from_keys=fact_row_id())
     merged = merged.withColumn("month", month)
 
