@@ -28,7 +28,7 @@ from marquee.plans.warehouse import (
     revenue_changes,
 )
 from marquee.session import work_path
-from marquee.sources.storage import overwrite
+from marquee.sources.storage import overwrite, run_together
 
 
 @dataclass
@@ -74,6 +74,10 @@ def merge_two_batches(spark: SparkSession, folder: str) -> MergedWarehouse:
     store = WarehouseStore(spark, work_path(spark, "warehouse"))
     first, second = two_runs(spark, folder)
     runs = TwoBatches(spark, staged(first, f"{store.root}/_runs/1"), staged(second, f"{store.root}/_runs/2"))
+    # Rank each run's latest tables once, side by side.
+    run_together(
+        lambda: runs.first.revenues, lambda: runs.first.movies, lambda: runs.second.revenues, lambda: runs.second.movies
+    )
     after_first = full_load(store, runs.first.revenues, runs.first.movies, FIRST_RUN_AT)
     partials = overwrite(movie_partials(after_first.fact_revenues), f"{store.root}/_partials/v=1")
     after_second = refresh(store, 2, runs.second.revenues, runs.revenue_feed, runs.movie_feed, SECOND_RUN_AT)

@@ -33,7 +33,7 @@ from marquee.operators.changes import INSERT, change_feed, new_images
 from marquee.operators.latest import one_row_per_title_date
 from marquee.operators.merge import AUDIT_COLUMNS, insert_new_members, upsert
 from marquee.operators.movies import IMDB_REVIEWER, movie_attributes, review_scores
-from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty
+from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty, run_together
 from marquee.sources.tables import RAW_REVENUE_COLUMNS, RAW_REVENUE_SCHEMA
 
 _AUDIT = "created_date timestamp_ntz, updated_date timestamp_ntz"
@@ -183,19 +183,20 @@ def refresh(
     attributes = movie_attributes(mov_new, keep=("_is_update",))
 
     dates = rev_new.select(F.col("date").alias("date_value")).unionByName(_dates_of_movies(attributes))
-    dim_dates = store.save("dim_dates", version, insert_new_members(prev.dim_dates, dates, "date_value", now))
-
     distributors = rev_new.select("distributor").where(F.col("distributor") != F.lit(UNKNOWN_DISTRIBUTOR))
-    dim_distributors = store.save(
-        "dim_distributors", version, insert_new_members(prev.dim_distributors, distributors, "distributor", now)
-    )
-
     sources = review_scores(mov_new).select("reviewer")
     imdb = spark.range(1).select(F.lit(IMDB_REVIEWER).alias("reviewer"))
-    dim_reviewers = store.save(
-        "dim_movies_reviewers",
-        version,
-        insert_new_members(prev.dim_movies_reviewers, sources.unionByName(imdb), "reviewer", now),
+    # The three small dimensions do not depend on each other.
+    dim_dates, dim_distributors, dim_reviewers = run_together(
+        lambda: store.save("dim_dates", version, insert_new_members(prev.dim_dates, dates, "date_value", now)),
+        lambda: store.save(
+            "dim_distributors", version, insert_new_members(prev.dim_distributors, distributors, "distributor", now)
+        ),
+        lambda: store.save(
+            "dim_movies_reviewers",
+            version,
+            insert_new_members(prev.dim_movies_reviewers, sources.unionByName(imdb), "reviewer", now),
+        ),
     )
 
     movie_rows = _resolve_dates(attributes, dim_dates).drop("votes")
@@ -213,17 +214,16 @@ def refresh(
         .join(reviewer_keys, "reviewer")
         .select("movie_id", "reviewer_id", "score_percent")
     )
-    dim_reviews = store.save(
-        "dim_reviews_results",
-        version,
-        upsert(prev.dim_reviews_results, scores, ["movie_id", "reviewer_id"], now),
-    )
-
     # Revenue waiting for its movie, updated by this batch's new images.
     carried = prev.pending_revenues.join(rev_new.select("id", "date"), ["id", "date"], "left_anti").unionByName(rev_new)
     titles = movie_keys.select("title")
     ready = carried.join(titles, "title", "left_semi")
-    pending = store.save("pending_revenues", version, carried.join(titles, "title", "left_anti"))
+    dim_reviews, pending = run_together(
+        lambda: store.save(
+            "dim_reviews_results", version, upsert(prev.dim_reviews_results, scores, ["movie_id", "reviewer_id"], now)
+        ),
+        lambda: store.save("pending_revenues", version, carried.join(titles, "title", "left_anti")),
+    )
 
     touched = ready.select("title", "date").distinct()
     if current_revenues is None:

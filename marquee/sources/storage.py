@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +61,15 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
         .partitionBy(column)
         .parquet(path)
     )
+
+
+def run_together(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent write steps as concurrent Spark jobs; return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes that do not depend on each other share the cluster instead
+    of waiting in line.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [future.result() for future in futures]
