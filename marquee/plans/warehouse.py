@@ -178,8 +178,10 @@ def refresh(
     prev = store.load(version - 1)
     # The batch's new images feed every step below; staging them once keeps
     # the latest-table ranking and JSON parsing from running once per step.
-    rev_new = store.stage("revenue_images", version, new_images(revenue_feed).select(*RAW_REVENUE_COLUMNS))
-    mov_new = store.stage("movie_images", version, new_images(movie_feed))
+    rev_new, mov_new = run_together(
+        lambda: store.stage("revenue_images", version, new_images(revenue_feed).select(*RAW_REVENUE_COLUMNS)),
+        lambda: store.stage("movie_images", version, new_images(movie_feed)),
+    )
     attributes = movie_attributes(mov_new, keep=("_is_update",))
 
     dates = rev_new.select(F.col("date").alias("date_value")).unionByName(_dates_of_movies(attributes))
@@ -300,10 +302,14 @@ def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.
         "movie_id", "date_id", "revenue", F.lit(-1).alias("sign")
     )
     after = staged.select("movie_id", "date_id", "revenue", F.lit(1).alias("sign"))
-    changes = store.stage("fact_changes", version, before.unionByName(after))
     if exists(store.spark, store.path("fact_revenues")):
         # The merge reads the months it replaces, so it is staged first.
-        merged = store.stage("fact_months", version, merged)
+        changes, merged = run_together(
+            lambda: store.stage("fact_changes", version, before.unionByName(after)),
+            lambda: store.stage("fact_months", version, merged),
+        )
+    else:
+        changes = store.stage("fact_changes", version, before.unionByName(after))
     overwrite_partitions(merged, store.path("fact_revenues"), "month")
     return _FactMerge(store.table("fact_revenues", version), changes)
 

@@ -22,6 +22,7 @@ D2 = dt.date(2023, 12, 2)
 
 
 def movie(title, awards, runtime, ratings, **extra):
+    """A metadata answer made up for the test."""
     body = {
         "Title": title.upper(), "Year": "2023", "Rated": "PG", "Released": "1 Dec 2023", "Runtime": runtime,
         "Genre": "Drama, Comedy", "Director": "Dee", "Writer": "Wri", "Actors": "Ann, Bob", "Plot": "p",
