@@ -33,7 +33,7 @@ from marquee.operators.changes import INSERT, change_feed, new_images
 from marquee.operators.latest import one_row_per_title_date
 from marquee.operators.merge import AUDIT_COLUMNS, insert_new_members, upsert
 from marquee.operators.movies import IMDB_REVIEWER, movie_attributes, review_scores
-from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty, run_together
+from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty, run_together, write_once
 from marquee.sources.tables import RAW_REVENUE_COLUMNS, RAW_REVENUE_SCHEMA
 
 _AUDIT = "created_date timestamp_ntz, updated_date timestamp_ntz"
@@ -107,8 +107,12 @@ class WarehouseStore:
         return overwrite(df, self.path(name, version))
 
     def stage(self, name: str, version: int, df: DataFrame) -> DataFrame:
-        """Write a batch's intermediate result under ``_staging`` and read it back."""
-        return overwrite(df, f"{self.root}/_staging/{name}/v={version}")
+        """Commit a batch's intermediate result once under ``_staging`` and read it back.
+
+        A replayed batch reuses what its first attempt committed, for example
+        the fact changes computed against the fact before it was replaced.
+        """
+        return write_once(df, f"{self.root}/_staging/{name}/v={version}")
 
 
 def as_inserts(df: DataFrame) -> DataFrame:
