@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators.changes import new_images
 from marquee.operators.marts import as_labelled, sum_mart, member_mart, title_mart, union_all
-from marquee.plans.model import FIRST_RUN_AT, SECOND_RUN_AT, Snapshot, staged, two_runs
+from marquee.operators.latest import usable_elements
+from marquee.plans.model import FIRST_RUN_AT, FIRST_RUN_CUTOFF, SECOND_RUN_AT, Snapshot, staged, two_runs
+from marquee.sources.movie_json import file_elements
 from marquee.plans.warehouse import (
     Warehouse,
     WarehouseStore,
@@ -33,19 +35,47 @@ from marquee.sources.storage import overwrite, run_together
 
 @dataclass
 class TwoBatches:
-    """The two runs over one folder and the change feeds between them."""
+    """The two runs over one folder and the change feeds between them.
+
+    The latest tables of the two runs can differ only on keys that have rows
+    from files of the second run, so each feed diffs just those keys instead
+    of joining the two whole tables.
+    """
 
     spark: SparkSession
     first: Snapshot
     second: Snapshot
 
+    @cached_property
+    def arrived_revenue_keys(self) -> DataFrame:
+        arrived = self.second.raw_revenues.where(F.col("source_modified_date") >= cutoff_literal())
+        return arrived.select("id", "date").distinct()
+
+    @cached_property
+    def arrived_titles(self) -> DataFrame:
+        arrived = self.second.movie_files.where(F.col("source_modified_date") >= cutoff_literal())
+        elements = usable_elements(file_elements(arrived))
+        return elements.select(F.col("api_call_title").alias("title")).distinct()
+
     @cached_property
     def revenue_feed(self) -> DataFrame:
-        return revenue_changes(self.first.revenues, self.second.revenues)
+        keys = self.arrived_revenue_keys
+        return revenue_changes(
+            self.first.revenues.join(keys, ["id", "date"], "left_semi"),
+            self.second.revenues.join(keys, ["id", "date"], "left_semi"),
+        )
 
     @cached_property
     def movie_feed(self) -> DataFrame:
-        return movie_changes(self.first.movies, self.second.movies)
+        titles = self.arrived_titles
+        return movie_changes(
+            self.first.movies.join(titles, "title", "left_semi"),
+            self.second.movies.join(titles, "title", "left_semi"),
+        )
+
+
+def cutoff_literal():
+    return F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz")
 
 
 @dataclass
