@@ -99,8 +99,9 @@ def all_marts(totals: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The nine marts by name, from per-movie totals and movie attributes.
 
     ``movies`` needs ``title``, the five list columns, ``rated`` and
-    ``release_date``. The joined per-movie table is persisted so the marts
-    of one query share it.
+    ``release_date``. The joined per-movie table (one row per movie) is
+    persisted to memory and disk, so the marts of one query share one pass
+    over the fact; lost blocks are recomputed from lineage.
     """
     per_movie = per_movie_table(totals, movies).persist(StorageLevel.MEMORY_AND_DISK)
     return marts_from_per_movie(per_movie)

@@ -39,9 +39,15 @@ def build_session(master: str | None = None, app_name: str = "marquee", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-visible folder for checkpoints and persisted state."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster-visible folder for checkpoints and persisted state.
+
+    Also makes sure ``DataFrame.checkpoint`` writes there.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
