@@ -45,6 +45,18 @@ def latest_revenues(raw: DataFrame) -> DataFrame:
     return latest_rows(raw, ["id", "date"], REVENUE_VERSION_ORDER)
 
 
+def advance_latest_revenues(latest: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The latest-revenue table after ``arrived`` raw rows, from the table before them.
+
+    Only keys that received rows can change, so only their current rows are
+    ranked again together with the new ones; every other row is kept as is.
+    """
+    keys = arrived.select("id", "date").distinct()
+    touched = latest.join(keys, ["id", "date"], "left_semi")
+    reranked = latest_revenues(touched.unionByName(arrived.select(*latest.columns)))
+    return latest.join(keys, ["id", "date"], "left_anti").unionByName(reranked)
+
+
 def one_row_per_title_date(revenues: DataFrame) -> DataFrame:
     """One revenue row per ``(title, date)``; several feed ids may report one day."""
     return latest_rows(revenues, ["title", "date"], FACT_ROW_ORDER)

@@ -103,11 +103,13 @@ def merge_two_batches(spark: SparkSession, folder: str) -> MergedWarehouse:
     """Load the first batch, keep the per-movie partials, then merge the second batch."""
     store = WarehouseStore(spark, work_path(spark, "warehouse"))
     first, second = two_runs(spark, folder)
-    runs = TwoBatches(spark, staged(first, f"{store.root}/_runs/1"), staged(second, f"{store.root}/_runs/2"))
-    # Rank each run's latest tables once, side by side.
-    run_together(
-        lambda: runs.first.revenues, lambda: runs.first.movies, lambda: runs.second.revenues, lambda: runs.second.movies
-    )
+    first_staged = staged(first, f"{store.root}/_runs/1")
+    arrived = second.raw_revenues.where(F.col("source_modified_date") >= cutoff_literal())
+    runs = TwoBatches(spark, first_staged, staged(second, f"{store.root}/_runs/2", first_staged, arrived))
+    # Rank the first run's tables once, side by side; the second run's latest
+    # revenues re-rank only the keys that received rows after the cutoff.
+    run_together(lambda: runs.first.revenues, lambda: runs.first.movies, lambda: runs.second.movies)
+    runs.second.revenues
     after_first = full_load(store, runs.first.revenues, runs.first.movies, FIRST_RUN_AT)
     partials = overwrite(movie_partials(after_first.fact_revenues), f"{store.root}/_partials/v=1")
     after_second = refresh(store, 2, runs.second.revenues, runs.revenue_feed, runs.movie_feed, SECOND_RUN_AT)

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.latest import latest_movies, latest_revenues, one_row_per_title_date
+from marquee.operators.latest import advance_latest_revenues, latest_movies, latest_revenues, one_row_per_title_date
 from marquee.operators.marts import movie_totals
 from marquee.operators.movies import movie_attributes
 from marquee.sources import tables
@@ -89,18 +89,28 @@ class StagedSnapshot(Snapshot):
     """
 
     root: str = ""
+    # When set, the latest revenues are this earlier snapshot's table advanced
+    # by the rows that arrived since, instead of a ranking of the whole history.
+    previous: Snapshot | None = None
+    arrived_revenues: DataFrame | None = None
 
     @cached_property
     def revenues(self) -> DataFrame:
-        return overwrite(latest_revenues(self.raw_revenues), f"{self.root}/revenues_per_day")
+        if self.previous is not None and self.arrived_revenues is not None:
+            latest = advance_latest_revenues(self.previous.revenues, self.arrived_revenues)
+        else:
+            latest = latest_revenues(self.raw_revenues)
+        return overwrite(latest, f"{self.root}/revenues_per_day")
 
     @cached_property
     def movies(self) -> DataFrame:
         return overwrite(latest_movies(self.movie_files), f"{self.root}/movies_details")
 
 
-def staged(snap: Snapshot, root: str) -> StagedSnapshot:
-    return StagedSnapshot(snap.raw_revenues, snap.movie_files, root)
+def staged(
+    snap: Snapshot, root: str, previous: Snapshot | None = None, arrived_revenues: DataFrame | None = None
+) -> StagedSnapshot:
+    return StagedSnapshot(snap.raw_revenues, snap.movie_files, root, previous, arrived_revenues)
 
 
 def snapshot(spark: SparkSession, folder: str, before: dt.datetime | None = None) -> Snapshot:

@@ -155,3 +155,12 @@ def test_fact_is_partitioned_by_month(spark, merged):
     store, _, _, _ = merged
     months = spark.read.parquet(store.path("fact_revenues")).select(F.col("month")).distinct().collect()
     assert [r["month"] for r in months] == [dt.date(2023, 12, 1)]
+
+
+def test_advancing_the_latest_table_equals_ranking_everything(batches):
+    from marquee.operators.latest import advance_latest_revenues
+
+    first_raw, _, second_raw, _ = batches
+    arrived = second_raw.where(F.col("source_modified_date") >= F.lit(T2))
+    advanced = advance_latest_revenues(latest_revenues(first_raw), arrived)
+    assert sorted(map(tuple, advanced.collect())) == sorted(map(tuple, latest_revenues(second_raw).collect()))
