@@ -54,7 +54,8 @@ def advance_latest_revenues(latest: DataFrame, arrived: DataFrame) -> DataFrame:
     keys = arrived.select("id", "date").distinct()
     touched = latest.join(keys, ["id", "date"], "left_semi")
     reranked = latest_revenues(touched.unionByName(arrived.select(*latest.columns)))
-    return latest.join(keys, ["id", "date"], "left_anti").unionByName(reranked)
+    kept = latest.join(keys, ["id", "date"], "left_anti")
+    return kept.unionByName(reranked).select(*latest.columns)
 
 
 def one_row_per_title_date(revenues: DataFrame) -> DataFrame:
