@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import functions as mf
+from marquee.session import work_path
+from marquee.sources.storage import overwrite
 
 # Marts that credit each member of a list field with its movie's full revenue:
 # mart name, list column of the movie dimension, label column of the mart.
@@ -38,8 +39,8 @@ def movie_totals(fact: DataFrame, key: str = "title") -> DataFrame:
 def per_movie_table(totals: DataFrame, movies: DataFrame, key: str = "title") -> DataFrame:
     """Per-movie totals joined once with the movie attributes every mart needs.
 
-    One row per movie, so it stays small next to the fact; persisting it lets
-    all marts of one query share a single pass over the fact.
+    One row per movie, so it stays small next to the fact. Callers that build
+    several marts write it down first, so that all share one pass over the fact.
     """
     wanted = [key, *[column for _, column, _ in MEMBER_MARTS], "rated", "release_date"]
     return totals.join(movies.select(*[c for c in wanted if c in movies.columns]), key, "inner")
@@ -99,11 +100,11 @@ def all_marts(totals: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The nine marts by name, from per-movie totals and movie attributes.
 
     ``movies`` needs ``title``, the five list columns, ``rated`` and
-    ``release_date``. The joined per-movie table (one row per movie) is
-    persisted to memory and disk, so the marts of one query share one pass
-    over the fact; lost blocks are recomputed from lineage.
+    ``release_date``. The joined per-movie table (one row per movie) is written
+    to a folder of this call, so the marts share one pass over the fact and
+    never see the tables of an earlier call.
     """
-    per_movie = per_movie_table(totals, movies).persist(StorageLevel.MEMORY_AND_DISK)
+    per_movie = overwrite(per_movie_table(totals, movies), work_path(totals.sparkSession, "per_movie"))
     return marts_from_per_movie(per_movie)
 
 

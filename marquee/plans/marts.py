@@ -51,7 +51,8 @@ def marts_of(snap: Snapshot) -> dict[str, DataFrame]:
 
 
 def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return marts_of(snapshot(spark, folder))[name]
+    snap = snapshot(spark, folder)
+    return mo.marts_from_per_movie(mo.per_movie_table(snap.totals, snap.attributes))[name]
 
 
 def actors_revenues(spark: SparkSession, folder: str) -> DataFrame:
