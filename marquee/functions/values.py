@@ -18,10 +18,10 @@ UNKNOWN_DISTRIBUTOR = "-"
 # Separator between members of a list field such as Genre or Actors.
 LIST_SEPARATOR = ", "
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DAY_MONTH_YEAR = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"
-_FOUR_DIGIT_YEAR = r"^[0-9]{4}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DAY_MONTH_YEAR = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}\z"
+_FOUR_DIGIT_YEAR = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
