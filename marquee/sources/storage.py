@@ -9,11 +9,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+# What Spark reports where no table has been written yet. Any other failure to
+# read must stop the job: taking it for an empty table would lose stored rows.
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _raise_unless_absent(error: AnalysisException) -> None:
+    if error.getCondition() not in NOTHING_THERE:
+        raise error
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` if there is none yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_absent(error)
         return spark.createDataFrame([], schema)
 
 
@@ -25,7 +36,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     """
     try:
         spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_absent(error)
         return False
     return True
 
