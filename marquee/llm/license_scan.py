@@ -111,7 +111,7 @@ NOTICES = (
         0.95,
     ),
     (r"{name} licen[cs]e(?: agreement)? (?:version |v ?)?(?:{version})", 0.9),
-    (r"{name} licen[cs]e", 0.8),
+    (r"{name}(?: (?:version |v ?)?(?:{version}))? licen[cs]e", 0.8),
 )
 
 # Sentences that only occur in the text of a licence: label, keyword, pattern, confidence.
@@ -172,7 +172,7 @@ def find_notices(spaced: Column) -> Column:
             F.struct(
                 F.lit(i).alias("priority"),
                 F.lit(label).alias("label"),
-                F.lit(f" {keyword} ").alias("keyword"),
+                F.lit(keyword).alias("keyword"),
                 F.lit(pattern).alias("pattern"),
                 F.lit(float(confidence)).alias("confidence"),
             )
