@@ -60,12 +60,12 @@ def log_ratios(docs: DataFrame, text: str = "text", trusted: str = "trusted") ->
 
     counted = docs.select(text, trusted).mapInPandas(count, "bucket int, raw long, good long")
     sums = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
-    raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    raw[sums["bucket"]] += sums["raw"]
-    if sums["good"].sum() == 0:
+    raw, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    raw[sums["bucket"]], good[sums["bucket"]] = sums["raw"], sums["good"]
+    if not good.any():
         return np.zeros(BUCKETS)
-    good[sums["bucket"]] += sums["good"]
-    return np.log(good / good.sum()) - np.log(raw / raw.sum())
+    # Each count grows by the mean of its corpus, so small and large ones compare.
+    return np.log(good / good.mean() + 1) - np.log(raw / raw.mean() + 1)
 
 
 def measure(text: str, ratios: np.ndarray, hashes: Hashes) -> tuple[int, int, int, int, int, float]:
