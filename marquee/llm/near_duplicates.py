@@ -10,8 +10,10 @@ as many darts as the signature is long, whatever the size of the text.
 
 Signatures are cut into bands. Texts that share a band are compared exactly with
 one leader of that band, not with each other, so a band that half of the corpus
-shares costs one comparison a text. Rounds with other leaders follow for texts
-that are not yet in the same group as a band's leader. Connected texts form a class.
+shares costs one comparison a text. The text that shares most bands leads, as an
+original does among its variants. Rounds with more leaders follow, but only for
+texts that are not yet in the same group as those leaders, until all texts of each
+band are in one group or have been compared. Connected texts form a class.
 
 Texts that have the same words are one text from the start. Texts shorter than a
 shingle are one shingle. Texts without words are classes of their own.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -36,7 +38,7 @@ from marquee.sources.storage import overwrite
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with a chance above 0.999
-LEADER_ROUNDS = 3
+MORE_LEADERS = 8  # times as many leaders a band in each further round
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -146,6 +148,23 @@ def _verified(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     return matched.where(pandas_udf(similarity, "double")("of_a", "of_b") >= least).select("a", "b")
 
 
+def _led_pairs(members: DataFrame, led: int, leading: int) -> DataFrame:
+    """Texts to compare: the leaders of each band after the first ``led``, up to ``leading``, with all behind them."""
+    order = Window.partitionBy("band").orderBy(F.col("place").desc())
+    nth = F.col("nth")
+    leaders = members.withColumn("nth", F.row_number().over(order)).where((nth <= leading) & (nth > led))
+    leaders = leaders.select("band", F.struct("node", "root", "place").alias("leader"))
+    apart = (F.col("place") < F.col("leader.place")) & (F.col("root") != F.col("leader.root"))
+    return members.join(leaders, "band").where(apart).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of bands whose texts are not all in one group, with their new groups."""
+    placed = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(several, "band", "left_semi").select("band", "node", "root", "place")
+
+
 def near_duplicates(
     docs: DataFrame,
     key: str = "doc_id",
@@ -162,30 +181,23 @@ def near_duplicates(
     signed = overwrite(_signed(docs, key, text, weighted), work_path(spark, "signatures"))
     nodes = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    common = banded.groupBy("band").count().where("count > 1").select("band")
-    shared = overwrite(banded.join(common, "band"), work_path(spark, "bands"))
-
-    links, roots = None, None
-    for number in range(LEADER_ROUNDS):
-        members = shared.withColumn("root", F.col("node"))
-        if roots is not None:
-            members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        order = F.struct(F.xxhash64("node", F.lit(number)), "node", "root")
-        leaders = members.groupBy("band").agg(F.min(order).alias("leader"))
-        pairs = (
-            members.join(leaders, "band")
-            .where(F.col("root") != F.col("leader.root"))
-            .select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
-            .distinct()
-        )
-        pairs = overwrite(pairs, work_path(spark, "pairs"))
+    common = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    reach = F.sum("size").over(Window.partitionBy("node"))  # over the bands of one text
+    place = F.struct(reach.alias("reach"), F.xxhash64("node").alias("hash"), "node")
+    members = banded.join(common, "band").select("band", "node", F.col("node").alias("root"), place.alias("place"))
+    members = overwrite(members, work_path(spark, "bands"))
+
+    roots, led, leading = None, 0, 1
+    while True:
+        pairs = overwrite(_led_pairs(members, led, leading), work_path(spark, "pairs"))
         if pairs.isEmpty():
             break
-        fresh = overwrite(_verified(pairs, signed, least), work_path(spark, "near"))
-        if links is not None and fresh.isEmpty():
-            break
-        links = fresh if links is None else links.union(fresh)
+        links = _verified(pairs, signed, least)
+        if roots is not None:
+            links = links.union(roots.select("node", "root"))
         roots = components(links)
+        members = overwrite(_still_apart(members, roots), work_path(spark, "bands"))
+        led, leading = leading, leading * MORE_LEADERS
 
     classes = signed.select("key", "text_hash", "node")
     if roots is not None:

@@ -105,6 +105,17 @@ def test_classes_equal_all_pairs(spark, weighted):
     assert sum(r["first"] for r in found) == len(set(root))
 
 
+def test_variants_that_only_resemble_their_original_join_it(spark):
+    draw = random.Random(4)
+    original = [f"w{draw.randrange(10**6)}" for _ in range(60)]
+    # One changed word touches 5 of 56 shingles: 0.84 to the original, 0.70 between two variants.
+    variants = [[f"v{i}" if at == 5 + i % 50 else w for at, w in enumerate(original)] for i in range(300)]
+    apart = [[f"{w}x{i}" for w in original] for i in range(5)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(variants + [original] + apart)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict.fromkeys(range(301), 0) | {i: i for i in range(301, 306)}
+
+
 def test_one_row_of_each_class_stays(spark, odd_texts):
     kept = near_duplicates.drop_near_duplicates(odd_texts)
     assert kept.columns == odd_texts.columns
