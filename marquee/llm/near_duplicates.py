@@ -38,7 +38,7 @@ from marquee.sources.storage import overwrite
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with a chance above 0.999
-MORE_LEADERS = 8  # times as many leaders a band in each further round
+MORE_LEADERS = 30  # times as many leaders a band in each further round
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -192,11 +192,10 @@ def near_duplicates(
         pairs = overwrite(_led_pairs(members, led, leading), work_path(spark, "pairs"))
         if pairs.isEmpty():
             break
-        links = _verified(pairs, signed, least)
-        if roots is not None:
-            links = links.union(roots.select("node", "root"))
-        roots = components(links)
-        members = overwrite(_still_apart(members, roots), work_path(spark, "bands"))
+        links = overwrite(_verified(pairs, signed, least), work_path(spark, "near"))
+        if not links.isEmpty():
+            roots = components(links if roots is None else links.union(roots.select("node", "root")))
+            members = overwrite(_still_apart(members, roots), work_path(spark, "bands"))
         led, leading = leading, leading * MORE_LEADERS
 
     classes = signed.select("key", "text_hash", "node")
