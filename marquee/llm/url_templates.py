@@ -3,13 +3,15 @@
 Rules name a host and the start of a path; the longest one that fits decides. Other
 addresses are judged by their template. For every host, the paths form a tree of
 segments. Going down the tree, a labelled branch stays apart only if the share of
-good addresses below it differs significantly from that of its siblings, and an
-unlabelled one only where there are few names. All others, such as numbers, dates
-and titles, merge into one wildcard. A template is rejected if the smoothed share
-of good addresses among its labelled ones is low; without labels it is accepted.
+good addresses below it differs significantly from that of its labelled siblings;
+the others merge into one wildcard. A branch without labels always stays apart, so
+bad siblings never speak for it. A template is rejected if its smoothed share of
+good addresses is low; without labels it is accepted.
 
 An address is labelled bad if it contains a word of ``BAD_WORDS``, and else as the
-rules judge it; callers may bring their own labels. Trees are built by grouping and
+rules judge it. One that neither speaks of has no label but counts as good in the
+shares, as it was looked at and nothing was found. Callers may bring their own
+labels; addresses without one are then unknown and count for nothing. Trees are built by grouping and
 joining counts, one level at a time, so neither a large host nor a deep path meets
 in one task.
 """
@@ -24,8 +26,8 @@ from marquee.sources.storage import overwrite
 
 LEVELS = 4  # segments that are told apart; what lies deeper counts as one more wildcard
 DIFFERENT = 3.0  # standard errors by which a branch must differ from its siblings
-FEW_NAMES = 20  # most siblings among which an unlabelled branch is a name of its own
-PRIOR, SMOOTHING = 0.6, 5.0  # expected share of good addresses, and how many labels it is worth
+NUMBER, MERGED = "#", "*"  # stand for a number or id, and for branches that do not differ
+PRIOR, SMOOTHING = 0.6, 5.0  # expected share of good addresses, and how many addresses it is worth
 LEAST_PURITY = 0.5
 # Words that mark unwanted sites, as they stand in addresses.
 BAD_WORDS = (
@@ -61,47 +63,52 @@ def matching_rule(of_host: Column, of_path: Column, rules: list[tuple[str, str]]
 
 
 def segments(of_path: Column) -> Column:
-    """The first ``LEVELS`` segments, numbers and ids already as wildcards; null where there is none."""
+    """The first ``LEVELS`` segments, ``NUMBER`` for numbers and ids; null where there is none."""
     parts = F.filter(F.split(of_path, "/"), lambda s: s != "")
-    plain = F.transform(parts, lambda s: F.when(s.rlike(r"\d{3,}|^\d+(\.\w+)?$|^[0-9a-fA-F-]{8,}$"), F.lit("*")).otherwise(s))
+    plain = F.transform(parts, lambda s: F.when(s.rlike(r"\d{3,}|^\d+(\.\w+)?$|^[0-9a-fA-F-]{8,}$|^\*$"), F.lit(NUMBER)).otherwise(s))
     return F.struct(*[F.get(plain, F.lit(i)).alias(f"s{i}") for i in range(LEVELS)], F.greatest(F.size(parts) - LEVELS, F.lit(0)).cast("boolean").alias("deeper"))
 
 
 def build_templates(shapes: DataFrame) -> DataFrame:
-    """Add ``template`` to one row per host and ``shape``, with its labels ``good`` and ``bad``."""
+    """Add ``template`` to one row per host and ``shape``.
+
+    ``good`` and ``bad`` count its labels, ``clean`` the addresses that count as good without one.
+    """
     spark = shapes.sparkSession
     tree = shapes.withColumn("template", F.lit(""))
     for level in range(LEVELS):
         segment = F.col("shape")[f"s{level}"]
         tree = overwrite(tree.withColumn("segment", segment), work_path(spark, "url-level"))
         branches = tree.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("good").alias("good"), F.sum("bad").alias("bad")
+            (F.sum("good") + F.sum("bad") > 0).alias("labelled"),
+            (F.sum("good") + F.sum("clean")).alias("good"),
+            F.sum("bad").alias("bad"),
         )
-        parents = branches.groupBy("host", "template").agg(
-            F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"), F.count("*").alias("names")
+        parents = branches.where("labelled").groupBy("host", "template").agg(
+            F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad")
         )
         here, there = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad") - F.col("good") - F.col("bad")
         pooled = (F.col("all_good") + 1) / (F.col("all_good") + F.col("all_bad") + 2)
         gap = F.abs(F.try_divide("good", here) - F.try_divide(F.col("all_good") - F.col("good"), there))
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), here) + F.try_divide(F.lit(1), there)))
         apart = (
-            branches.join(parents, ["host", "template"])
-            .where(F.when(here == 0, F.col("names") <= FEW_NAMES).when(there > 0, gap > DIFFERENT * error))
+            branches.join(parents, ["host", "template"], "left")
+            .where(~F.col("labelled") | ((there > 0) & (gap > DIFFERENT * error)))
             .select("host", "template", "segment", F.lit(True).alias("apart"))
         )
-        name = F.when(F.col("segment").isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        name = F.when(F.col("segment").isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise(f"/{MERGED}")
         tree = (
             tree.join(apart, ["host", "template", "segment"], "left")
             .withColumn("template", F.concat("template", name))
             .drop("apart", "segment")
         )
-    ends = F.when(F.col("shape")["deeper"], "/*").otherwise("")
+    ends = F.when(F.col("shape")["deeper"], f"/{MERGED}").otherwise("")
     return overwrite(tree.withColumn("template", F.concat("template", ends)), work_path(spark, "url-templates"))
 
 
 def purity(tree: DataFrame) -> DataFrame:
     """The smoothed share of good addresses of each host and template."""
-    good, bad = F.sum("good"), F.sum("bad")
+    good, bad = F.sum("good") + F.sum("clean"), F.sum("bad")
     return tree.groupBy("host", "template").agg(((good + SMOOTHING * PRIOR) / (good + bad + SMOOTHING)).alias("purity"))
 
 
@@ -115,7 +122,7 @@ def judge_urls(
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     ``label`` says which addresses are known to be good (true) or bad (false);
-    by default bad words and the rules' verdicts do. A null address, or one without ``://``,
+    by default bad words and the rules' verdicts do, and all others count as good. A null address, or one without ``://``,
     has an empty host and path and is judged like any other template. Columns of
     the added names are replaced.
     """
@@ -132,7 +139,9 @@ def judge_urls(
     )
     good = F.coalesce("__label", F.col("__rule.verdict") == ALLOW)
     shapes = ruled.groupBy("host", F.col("__shape").alias("shape")).agg(
-        F.count_if(good).alias("good"), F.count_if(~good).alias("bad")
+        F.count_if(good).alias("good"),
+        F.count_if(~good).alias("bad"),
+        F.count_if(good.isNull() & F.lit(label is None)).alias("clean"),
     )
     tree = build_templates(shapes)
     judged = tree.join(purity(tree), ["host", "template"]).select(

@@ -182,3 +182,18 @@ def test_branches_that_differ_stay_apart_and_numbers_merge(spark):
     pages = spark.createDataFrame(rows + [("http://s.org/ads/999", None)], "url string, good boolean")
     found = url_templates.judge_urls(pages, [], label=F.col("good")).collect()
     assert {(r["template"], r["verdict"]) for r in found} == {("/news/*", "allow"), ("/ads/*", "block")}
+
+
+def test_clean_pages_stay_allowed_beside_bad_ones_on_hosts_of_any_size(spark):
+    rules = [("block", "net/es/"), ("block", "net/fr/")]
+    for names in (5, 40):
+        clean = [f"http://big.net/part{chr(97 + i % 26)}{i // 26}/{i}" for i in range(names)]
+        clean += [f"http://town.org/topic{chr(97 + i % 26)}{i // 26}" for i in range(names)]
+        clean += [f"http://town.org/12{i}00" for i in range(3)] + [f"http://blog.org/9{i:03}-cats" for i in range(names)]
+        bad = [f"http://big.net/{part}/{i}" for part in ("es", "fr") for i in range(9)]
+        bad += ["http://town.org/loans", "http://town.org/slots"]
+        mixed = ["http://blog.org/9998-loans", "http://blog.org/9999-slots"]
+        pages = spark.createDataFrame([(u,) for u in clean + bad + mixed], "url string")
+        found = {r["url"]: r["verdict"] for r in url_templates.judge_urls(pages, rules).collect()}
+        assert {u for u in clean if found[u] != "allow"} == set()
+        assert {u for u in bad if found[u] != "block"} == set()
