@@ -1,7 +1,7 @@
 """Find licence notices in text by ordered signature rules.
 
 A text is read as lower-case words, so line breaks, punctuation and markup do
-not matter. Texts without any licence keyword are passed over after one search.
+not matter. Texts in which no rule can match are passed over after one search.
 For the others, each rule whose own keyword occurs runs as a regular expression
 over the words. Where detections overlap, one that lies inside another is
 dropped, and of equal ones the rule with the better (lower) priority stays.
@@ -19,14 +19,9 @@ from marquee.llm.arrays import let, match_spans, uncovered
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"(?:[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# A text without any of these holds no notice that a rule could find.
-KEYWORDS = (
-    r"(?i)licen[cs]|spdx|copyleft|public[^a-z]+domain|permission[^a-z]+is[^a-z]+hereby|redistribution[^a-z]+and"
-    r"|all[^a-z]+rights[^a-z]+reserved|(?<![a-z0-9])cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+(?:by|0|zero)"
-)
-
 # Phrases that name a licence by themselves: words, label.
 NAMED_PHRASES = (
     ("gnu general public license", "gpl"),
@@ -35,7 +30,7 @@ NAMED_PHRASES = (
     ("mit license", "mit"),
 )
 
-# Licences by name: label, keyword that must occur, pattern of the name, versions.
+# Licences by name: label, keyword that is part of whatever the pattern matches, pattern of the name, versions.
 LICENCES = (
     ("0bsd", "0bsd", r"0bsd", ""),
     ("academic-free", "academic", r"academic free", "1 1|1 2|2 0|2 1|3 0"),
@@ -50,7 +45,7 @@ LICENCES = (
     ("bsd", "bsd", r"(?:new |revised |modified |simplified |original )?bsd(?: (?:2|3|4|two|three|four) clause)?", ""),
     ("business-source", "business", r"business source", "1 0|1 1"),
     ("cc-by", "attribution", r"creative commons attribution(?: international| unported| generic)?", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial", "2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "commercial", r"creative commons attribution non ?commercial", "2 0|2 5|3 0|4 0"),
     ("cc-by-nc", "nc", r"cc by nc", "2 0|2 5|3 0|4 0"),
     ("cc-by-nc-nd", "nd", r"cc by nc nd", "2 0|2 5|3 0|4 0"),
     ("cc-by-nc-sa", "sa", r"cc by nc sa", "2 0|2 5|3 0|4 0"),
@@ -77,7 +72,8 @@ LICENCES = (
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v?[23])?", "2 0|2 1|3 0|2|3"),
     ("lucent-public", "lucent", r"lucent public", "1 0|1 02"),
     ("microsoft-public", "microsoft", r"microsoft (?:public|reciprocal)", ""),
-    ("mit", "mit", r"(?:mit|expat|mit x11|mit expat)", ""),
+    ("mit", "mit", r"(?:mit|mit x11|mit expat)", ""),
+    ("mit", "expat", r"expat", ""),
     ("mozilla", "mozilla", r"mozilla public", "1 0|1 1|2 0"),
     ("mozilla", "mpl", r"mpl", "1 0|1 1|2 0"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)?", ""),
@@ -89,8 +85,9 @@ LICENCES = (
     ("openssl", "openssl", r"openssl", ""),
     ("php", "php", r"php", "3 0|3 01"),
     ("postgresql", "postgresql", r"postgresql", ""),
-    ("python", "python", r"(?:python software foundation|python|psf)", "2|2 0"),
-    ("qt-public", "qpl", r"(?:q|qpl|qt) public", "1 0"),
+    ("python", "python", r"(?:python software foundation|python)", "2|2 0"),
+    ("python", "psf", r"psf", "2|2 0"),
+    ("qt-public", "public", r"(?:q|qpl|qt) public", "1 0"),
     ("ruby", "ruby", r"ruby", ""),
     ("server-side-public", "sspl", r"sspl", "1|1 0"),
     ("server-side-public", "server", r"server side public", "1|1 0"),
@@ -102,11 +99,14 @@ LICENCES = (
     ("zope", "zope", r"zope public", "1 1|2 0|2 1"),
 )
 
+GRANTED = r"(?:licen[cs]ed|released|distributed|published|available|provided) under"
+
 # How a notice uses a name, best first: pattern around {name} and {version}, confidence.
+# Each holds GRANTED or the word licence, by which texts are chosen.
 NOTICES = (
     (r"spdx licen[cs]e identifier {name}(?: (?:{version}))?(?: only| or later)?", 1.0),
     (
-        r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?"
+        GRANTED + r" (?:the )?"
         r"(?:terms (?:and conditions )?of )?(?:the )?{name}(?: licen[cs]e)?(?: (?:version |v ?)?(?:{version}))?",
         0.95,
     ),
@@ -125,7 +125,7 @@ CLAUSES = (
     ("cc-by", "by", r"cc by(?: (?:1 0|2 0|2 5|3 0|4 0))?", 0.9),
     ("public-domain", "domain", r"(?:dedicated to|released into|placed in|in) the public domain", 0.7),
     ("proprietary", "reserved", r"all rights reserved", 0.5),
-    ("unnamed", "license", r"(?:see|read) the (?:file )?licen[cs]e(?: file)? for (?:more )?(?:details|information)", 0.3),
+    ("unnamed", "licen", r"(?:see|read) the (?:file )?licen[cs]e(?: file)? for (?:more )?(?:details|information)", 0.3),
 )
 
 
@@ -140,6 +140,13 @@ def rules() -> list[tuple[str, str, str, float]]:
     return out + [row for row in CLAUSES if row[3] < 1]
 
 
+def any_notice() -> str:
+    """A pattern that occurs in every text, as written, in which a phrase or rule matches."""
+    parts = ["licen[cs]e", GRANTED, *(phrase for phrase, _ in NAMED_PHRASES), *(pattern for _, _, pattern, _ in CLAUSES)]
+    # Matches begin where a word does; WORD_ANY_CASE without its + is one character of a word.
+    return f"(?i)(?<!{WORD_ANY_CASE[:-1]})(?:{'|'.join(parts).replace(' ', BETWEEN_WORDS)})"
+
+
 def words(text: Column) -> Column:
     """The words of ``text`` in lower case (only A-Z change), with one space around each."""
     lowered = F.translate(text, UPPER, LOWER)
@@ -207,7 +214,7 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
         find_phrases(F.col("__spaced")).alias("phrases"), find_notices(F.col("__spaced")).alias("notices")
     )
     return (
-        docs.withColumn("__spaced", F.when(whole.rlike(KEYWORDS), words(whole)))
+        docs.withColumn("__spaced", F.when(whole.rlike(any_notice()), words(whole)))
         .withColumn("__found", F.when(F.col("__spaced").isNotNull(), found))
         .withColumn("n_words", F.regexp_count(whole, F.lit(WORD_ANY_CASE)).cast("bigint"))
         .withColumn("phrases", F.coalesce(F.col("__found.phrases"), F.array()))
