@@ -39,10 +39,20 @@ CHARACTER_CLASSES = (
     ("random_mixed", r"^.+$", 3.7),
 )
 
+# What stands between two of + / _ = - is ordinary if it is short and a word or number
+# (module2, 3rd, HttpServer), or belongs to a UUID.
+EDGE_BEFORE, EDGE_AFTER = r"(?<![^+/_=-])", r"(?![^+/_=-])"
+WORD_OR_NUMBER = r"(?![^+/_=-]{16})[0-9]*[A-Z]*[a-z]*(?:[A-Z][a-z]+)*[0-9]*"
+UUID = [f"[0-9a-fA-F]{{{size}}}" for size in (8, 4, 4, 4, 12)]
+IN_UUID = "|".join(
+    (f"(?<={EDGE_BEFORE}{'-'.join(UUID[:i])}-)" if i else "") + "-".join(UUID[i:]) for i in range(len(UUID))
+)
+UNUSUAL_PART = rf"{EDGE_BEFORE}(?!(?:{WORD_OR_NUMBER}|{IN_UUID}){EDGE_AFTER})[^+/_=-]"
+
 # Strings that look random but are no secrets.
 ALLOW_LIST = (
     r"^[0-9+/_=-]+$",  # numbers, dates, phone and card numbers
-    r"^[^+/_=-]{0,15}([+/_=-]+[^+/_=-]{0,15})*$",  # identifiers, paths, UUIDs: only short parts
+    rf"^(?!.*{UNUSUAL_PART})",  # identifiers, paths, UUIDs: only ordinary parts
     r"(?i)example|sample|dummy|placeholder|changeme|your_",  # documentation
     r"(?i)0123456789|abcdefghij|qwertyuiop",  # alphabets and keyboard rows
     r"^(?:sha1|sha256|sha384|sha512|md5)[-=]",  # checksums of packages
