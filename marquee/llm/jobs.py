@@ -116,14 +116,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_rules(spark: SparkSession, folder: str, most_trusted: int = 20_000) -> DataFrame:
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents stay by their n-grams and plain measures.
 
-    Trusted text are up to ``most_trusted`` documents labelled as good.
+    Trusted text are all documents labelled as good.
     """
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    # Small enough to broadcast whatever the input: most_trusted rows.
-    trusted = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(True)))
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    trusted = good.withColumn("trusted", F.lit(True))
     texts = documents(spark, folder).select("doc_id", "text")
     ratios = ngram_rules.log_ratios(texts.join(trusted, "doc_id", "left"))
     return ngram_rules.judge(texts, ratios).drop("text")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from marquee.llm import byte_network, language_chain, ngram_rules
+from marquee.llm import byte_network, jobs, language_chain, ngram_rules
 from marquee.llm.texts import Hashes
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "ein"], "cc": ["eux", "oi", "ç", "que"]}
@@ -94,3 +94,11 @@ def test_plain_measures_of_a_text():
     found = ngram_rules.measure("a b c a b c d\n x #\n x #\n\n", zero, Hashes())
     # 11 words; "a b c" and "c a b"-like windows: the first six words stand in a repeated one
     assert found[:5] == (11, 13, 2, 1, 6)
+
+
+def test_all_documents_labelled_good_are_trusted(spark, tmp_path):
+    ids = spark.range(21_000).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "concat('w', doc_id) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    # Where all text is trusted, no n-gram speaks for or against a document.
+    assert jobs.quality_rules(spark, str(tmp_path)).where("log_ratio != 0").count() == 0
