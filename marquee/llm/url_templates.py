@@ -6,7 +6,8 @@ segments. Going down the tree, a labelled branch stays apart only if the share o
 good addresses below it differs significantly from that of its labelled siblings;
 the others merge into one wildcard. A branch without labels always stays apart, so
 bad siblings never speak for it. A template is rejected if its smoothed share of
-good addresses is low; without labels it is accepted.
+good addresses is low; without labels it is accepted. The tree is followed as deep as
+bad addresses and others still share a template.
 
 An address is labelled bad if it contains a word of ``BAD_WORDS``, and else as the
 rules judge it. One that neither speaks of has no label but counts as good in the
@@ -18,13 +19,15 @@ in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import work_path
 from marquee.sources.storage import overwrite
 
-LEVELS = 4  # segments that are told apart; what lies deeper counts as one more wildcard
 DIFFERENT = 3.0  # standard errors by which a branch must differ from its siblings
 NUMBER, MERGED = "#", "*"  # stand for a number or id, and for branches that do not differ
 PRIOR, SMOOTHING = 0.6, 5.0  # expected share of good addresses, and how many addresses it is worth
@@ -63,22 +66,29 @@ def matching_rule(of_host: Column, of_path: Column, rules: list[tuple[str, str]]
 
 
 def segments(of_path: Column) -> Column:
-    """The first ``LEVELS`` segments, ``NUMBER`` for numbers and ids; null where there is none."""
+    """All segments, with ``NUMBER`` for numbers and ids."""
     parts = F.filter(F.split(of_path, "/"), lambda s: s != "")
-    plain = F.transform(parts, lambda s: F.when(s.rlike(r"\d{3,}|^\d+(\.\w+)?$|^[0-9a-fA-F-]{8,}$|^\*$"), F.lit(NUMBER)).otherwise(s))
-    return F.struct(*[F.get(plain, F.lit(i)).alias(f"s{i}") for i in range(LEVELS)], F.greatest(F.size(parts) - LEVELS, F.lit(0)).cast("boolean").alias("deeper"))
+    return F.transform(parts, lambda s: F.when(s.rlike(r"\d{3,}|^\d+(\.\w+)?$|^[0-9a-fA-F-]{8,}$|^\*$"), F.lit(NUMBER)).otherwise(s))
 
 
 def build_templates(shapes: DataFrame) -> DataFrame:
     """Add ``template`` to one row per host and ``shape``.
 
-    ``good`` and ``bad`` count its labels, ``clean`` the addresses that count as good without one.
+    ``good`` and ``bad`` count its labels, ``clean`` the addresses that count as good
+    without one, and ``pages`` all addresses.
     """
     spark = shapes.sparkSession
-    tree = shapes.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        segment = F.col("shape")[f"s{level}"]
-        tree = overwrite(tree.withColumn("segment", segment), work_path(spark, "url-level"))
+    tree, settled = shapes.withColumn("template", F.lit("")), []
+    for level in count():
+        # Only where bad addresses lie beside others can a further segment tell them apart.
+        bad, longest = F.sum("bad"), F.max(F.size("shape"))
+        mixed = tree.groupBy("host", "template").agg(((bad > 0) & (bad < F.sum("pages")) & (longest > level)).alias("mixed"))
+        tree = overwrite(tree.join(mixed, ["host", "template"]), work_path(spark, "url-level"))
+        rest = F.repeat(F.lit(f"/{MERGED}"), F.greatest(F.size("shape") - level, F.lit(0)))
+        settled.append(tree.where("not mixed").drop("mixed").withColumn("template", F.concat("template", rest)))
+        tree = tree.where("mixed").drop("mixed").withColumn("segment", F.get("shape", F.lit(level)))
+        if tree.isEmpty():
+            return overwrite(reduce(DataFrame.unionByName, settled, tree.drop("segment")), work_path(spark, "url-templates"))
         branches = tree.where("segment is not null").groupBy("host", "template", "segment").agg(
             (F.sum("good") + F.sum("bad") > 0).alias("labelled"),
             (F.sum("good") + F.sum("clean")).alias("good"),
@@ -102,8 +112,6 @@ def build_templates(shapes: DataFrame) -> DataFrame:
             .withColumn("template", F.concat("template", name))
             .drop("apart", "segment")
         )
-    ends = F.when(F.col("shape")["deeper"], f"/{MERGED}").otherwise("")
-    return overwrite(tree.withColumn("template", F.concat("template", ends)), work_path(spark, "url-templates"))
 
 
 def purity(tree: DataFrame) -> DataFrame:
@@ -142,12 +150,13 @@ def judge_urls(
         F.count_if(good).alias("good"),
         F.count_if(~good).alias("bad"),
         F.count_if(good.isNull() & F.lit(label is None)).alias("clean"),
+        F.count("*").alias("pages"),
     )
     tree = build_templates(shapes)
     judged = tree.join(purity(tree), ["host", "template"]).select(
         F.col("host").alias("__host"), F.col("shape").alias("__of"), "template", "purity"
     )
-    same = (F.col("host") == F.col("__host")) & F.col("__shape").eqNullSafe(F.col("__of"))
+    same = (F.col("host") == F.col("__host")) & (F.col("__shape") == F.col("__of"))
     learned = F.when(F.col("purity") >= LEAST_PURITY, ALLOW).otherwise(BLOCK)
     return ruled.join(judged, same, "left").select(
         *kept,

@@ -197,3 +197,10 @@ def test_clean_pages_stay_allowed_beside_bad_ones_on_hosts_of_any_size(spark):
         found = {r["url"]: r["verdict"] for r in url_templates.judge_urls(pages, rules).collect()}
         assert {u for u in clean if found[u] != "allow"} == set()
         assert {u for u in bad if found[u] != "block"} == set()
+
+
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    deep = "http://deep.org/2024/05/12/en/world"
+    rows = [(f"{deep}/news/{i}", "allow") for i in range(9)] + [(f"{deep}/casino/{i}", "block") for i in range(2)]
+    pages = spark.createDataFrame(rows, "url string, expected string")
+    assert url_templates.judge_urls(pages, []).where("verdict != expected").count() == 0
