@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -200,18 +200,19 @@ def learn(texts: list[str], languages: list[str], rounds: int = 250, batch: int
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", most_sampled: int = MOST_SAMPLED) -> LanguageChain:
-    """Fit a chain to documents of known language, about ``most_sampled`` of each.
+    """Fit a chain to up to ``most_sampled`` different texts of each known language.
 
-    Documents are chosen by a hash of their text, and two passages of each are
-    brought together for learning.
+    Those with the lowest hashes are chosen, and two passages of each are brought
+    together for learning. Copies of a text count once.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(text, language)
-    counts = {row[0]: row[1] for row in usable.groupBy(language).count().collect()}
-    if not counts:
-        return learn([], [])
-    share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, most_sampled / n))])
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 20)) / float(1 << 20) < share[F.col(language)]
-    sample = passages(usable.where(drawn), text, PASSAGE, PASSAGES_EACH, [language]).toPandas()
+    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
+        text, language, F.xxhash64(text).alias("__hash")
+    )
+    place = F.row_number().over(Window.partitionBy(language).orderBy("__hash"))
+    chosen = usable.select(language, "__hash").distinct().withColumn("__place", place).where(F.col("__place") <= most_sampled)
+    # Small enough to broadcast whatever the input: most_sampled rows of each language.
+    drawn = usable.join(F.broadcast(chosen.drop("__place")), [language, "__hash"])
+    sample = passages(drawn, text, PASSAGE, PASSAGES_EACH, [language, "__hash"]).distinct().toPandas()
     sample = sample.sort_values([language, "passage"])
     return learn(sample["passage"].tolist(), sample[language].tolist())
 

@@ -102,3 +102,10 @@ def test_all_documents_labelled_good_are_trusted(spark, tmp_path):
     ids.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     # Where all text is trusted, no n-gram speaks for or against a document.
     assert jobs.quality_rules(spark, str(tmp_path)).where("log_ratio != 0").count() == 0
+
+
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(language_chain, "learn", lambda texts, languages: (texts, languages))
+    docs = spark.createDataFrame([(f"text {i % 5}", "aa") for i in range(2000)] + [("other", "bb")], "text string, lang string")
+    texts, languages = language_chain.train(docs, most_sampled=3)
+    assert languages == ["aa"] * 3 + ["bb"] and len(set(texts)) == 4
