@@ -22,7 +22,9 @@ from marquee.llm import (
     near_duplicates,
     ngram_rules,
     packing,
+    phrase_stripes,
     secret_scan,
+    source_divergence,
     url_templates,
 )
 from marquee.llm.texts import held_out
@@ -165,3 +167,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which web pages may be used, by rules and by templates of their addresses."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_templates.judge_urls(pages, URL_RULES).drop("url")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms each stands out by."""
+    found = source_divergence.divergence(documents(spark, folder))
+    return found.withColumnRenamed("grouping", "lang")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = phrase_stripes.collocations(documents(spark, folder))
+    counts = [F.col("times").alias("a"), F.col("left_times").alias("l"), F.col("right_times").alias("r")]
+    return found.select(F.col("grouping").alias("lang"), F.col("rank").cast("bigint"), "phrase", *counts, "n", "score")
