@@ -25,6 +25,7 @@ from marquee.llm import (
     phrase_stripes,
     secret_scan,
     source_divergence,
+    toxic_lexicon,
     url_templates,
 )
 from marquee.llm.texts import held_out
@@ -180,3 +181,30 @@ def phrases(spark: SparkSession, folder: str) -> DataFrame:
     found = phrase_stripes.collocations(documents(spark, folder))
     counts = [F.col("times").alias("a"), F.col("left_times").alias("l"), F.col("right_times").alias("r")]
     return found.select(F.col("grouping").alias("lang"), F.col("rank").cast("bigint"), "phrase", *counts, "n", "score")
+
+
+def toxicity_lexicon(spark: SparkSession, folder: str) -> toxic_lexicon.Lexicon:
+    """A lexicon learned from labelled documents outside the held-out fifth."""
+    most = toxic_lexicon.MOST_LABELLED
+    labels = read_table(spark, folder, "labels").where(~held_out_fifth("doc_id")).select("doc_id", "toxic")
+    of_class = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (0, 1)]
+    # Small enough to broadcast whatever the input: 2 * most rows.
+    labelled = documents(spark, folder).select("doc_id", "text").join(F.broadcast(of_class[0].union(of_class[1])), "doc_id")
+    return toxic_lexicon.learn(labelled)
+
+
+def held_out_fifth(key: str) -> Column:
+    """True for the fifth of documents that the toxicity lexicon does not learn from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from labelled ones."""
+    lexicon = toxicity_lexicon(spark, folder)
+    scored = toxic_lexicon.score_toxicity(documents(spark, folder).select("doc_id", "text"), lexicon)
+    return scored.select(
+        "doc_id",
+        held_out_fifth("doc_id").alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
+    )

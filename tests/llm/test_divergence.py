@@ -58,4 +58,4 @@ def test_odd_tables(spark, odd_texts):
     rows = [(str(r["size"]) if r["size"] else None, r["source"], r["text"]) for r in odd_texts.collect()]
     found = source_divergence.divergence(odd_texts, group="size", least_docs=2).collect()
     assert sorted(map(tuple, found)) == plain_divergence(rows, 2, 10)
-    assert source_divergence.divergence(odd_texts.limit(0)).count() == 0
+    assert source_divergence.divergence(odd_texts.limit(0), group="size").count() == 0
