@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,7 @@ UNKNOWN = "und"
 PARTS = 8  # that a stripe is dealt over
 AT_ONCE = 2_000_000  # words that a task counts together
 SIEVE_BITS = 27
+RUN = 1 << 15  # 64-bit numbers of the sieve that travel together
 END = b"\n"  # stands after every piece of a text; no word can be equal to it
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 STRIPES = "grouping string, prefix string, part int, next array<string>, times array<long>"
@@ -156,10 +158,16 @@ def sieve_of(phrases: DataFrame) -> np.ndarray:
         found = np.flatnonzero(bits)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(bits[found].view(np.int64))], names=["place", "bits"])
 
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        packed = np.zeros(RUN, np.int64)
+        packed[rows["place"] % RUN] = rows["bits"]
+        return pd.DataFrame({"run": [key[0]], "packed": [packed.tobytes()]})
+
     marked = phrases.select("phrase").mapInArrow(mark, "place long, bits long")
-    found = marked.groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    merged = marked.groupBy("place").agg(F.bit_or("bits").alias("bits")).withColumn("run", F.floor(F.col("place") / RUN))
     sieve = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
-    sieve[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    for run, packed in merged.groupBy("run").applyInPandas(pack, "run long, packed binary").toLocalIterator():
+        sieve[run * RUN : (run + 1) * RUN] = np.frombuffer(packed, np.uint64)
     return sieve
 
 
