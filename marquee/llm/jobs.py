@@ -127,7 +127,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
     trusted = good.withColumn("trusted", F.lit(True))
     texts = documents(spark, folder).select("doc_id", "text")
-    ratios = ngram_rules.log_ratios(texts.join(trusted, "doc_id", "left"))
+    # A merge join behaves alike whatever the number of labels.
+    ratios = ngram_rules.log_ratios(texts.join(trusted.hint("merge"), "doc_id", "left"))
     return ngram_rules.judge(texts, ratios).drop("text")
 
 

@@ -11,9 +11,12 @@ as many darts as the signature is long, whatever the size of the text.
 Signatures are cut into bands. Texts that share a band are compared exactly with
 one leader of that band, not with each other, so a band that half of the corpus
 shares costs one comparison a text. The text that shares most bands leads, as an
-original does among its variants. Rounds with more leaders follow, but only for
-texts that are not yet in the same group as those leaders, until all texts of each
-band are in one group or have been compared. Connected texts form a class.
+original does among its variants.
+
+Some bands still hold texts of different groups after that. Two of these can only be
+similar if they share one of their rarest shingles, and if enough shingles are left
+behind it. Only such pairs are compared, so texts that share a long passage, or are
+all variants of a lost original, cost few comparisons. Connected texts form a class.
 
 Texts that have the same words are one text from the start. Texts shorter than a
 shingle are one shingle. Texts without words are classes of their own.
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from marquee.llm.components import components
+from marquee.llm.sieve import may_hold, sieve_of
 from marquee.llm.texts import Hashes, mixed, slices
 from marquee.session import work_path
 from marquee.sources.storage import overwrite
@@ -38,7 +42,6 @@ from marquee.sources.storage import overwrite
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with a chance above 0.999
-MORE_LEADERS = 30  # times as many leaders a band in each further round
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -134,12 +137,8 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([compare(a, b) for a, b in zip(left, right, strict=True)], dtype="float64")
 
 
-def _verified(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes whose shingles are similar enough."""
-    spark = pairs.sparkSession
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    found = signed.select("node", "elements").join(needed, "node", "left_semi")
-    sets = overwrite(found.groupBy("node").agg(F.first("elements").alias("elements")), work_path(spark, "shingles"))
     one = sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a"))
     other = sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b"))
     size_a, size_b = F.length("of_a"), F.length("of_b")
@@ -148,21 +147,50 @@ def _verified(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     return matched.where(pandas_udf(similarity, "double")("of_a", "of_b") >= least).select("a", "b")
 
 
-def _led_pairs(members: DataFrame, led: int, leading: int) -> DataFrame:
-    """Texts to compare: the leaders of each band after the first ``led``, up to ``leading``, with all behind them."""
-    order = Window.partitionBy("band").orderBy(F.col("place").desc())
-    nth = F.col("nth")
-    leaders = members.withColumn("nth", F.row_number().over(order)).where((nth <= leading) & (nth > led))
-    leaders = leaders.select("band", F.struct("node", "root", "place").alias("leader"))
-    apart = (F.col("place") < F.col("leader.place")) & (F.col("root") != F.col("leader.root"))
-    return members.join(leaders, "band").where(apart).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
+def _led_pairs(members: DataFrame) -> DataFrame:
+    """The leader of each band with every other text of it."""
+    leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
+    others = members.join(leaders, "band").where("node <> leader.node")
+    return others.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of bands whose texts are not all in one group, with their new groups."""
-    placed = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    """The texts (``node``, ``root``) of bands that hold more than one group."""
+    placed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return placed.join(several, "band", "left_semi").select("band", "node", "root", "place")
+    return placed.join(several, "band", "left_semi").select("node", "root").distinct()
+
+
+def _rare_pairs(apart: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Texts of different groups that share a rare shingle and can still be similar.
+
+    Each text orders its shingles from rare to common. Behind the first shingle that
+    two similar texts share, both must have ``least / (1 + least)`` of the sum of
+    their sizes left. Such a shingle is sought among those that a text has enough
+    left behind. Members of the largest group around a shingle are not compared with
+    each other.
+    """
+
+    @pandas_udf("array<long>")
+    def listed(elements: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(e, "<u4").astype(np.int64) for e in elements])
+
+    texts = apart.join(sets, "node").withColumn("size", F.length("elements") / 4)
+    held = texts.select("node", "root", "size", F.explode(listed("elements")).alias("shingle"))
+    times = held.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    by_rarity = Window.partitionBy("node").orderBy(F.desc("times"), "shingle")  # the last are the rarest
+    ranked = held.join(times, "shingle").withColumn("left", F.row_number().over(by_rarity))
+    # The partner has at least ``least`` of this text's shingles, and must fit the sum.
+    rare = ranked.where(F.col("left") * (1 + least) >= least * (1 + least) * F.col("size") - 1e-6)
+    rare = overwrite(rare.select("shingle", "node", "root", "size", "left"), work_path(apart.sparkSession, "rare"))
+
+    groups = rare.groupBy("shingle", "root").agg(F.count("*").alias("members"))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("members", "root")).alias("largest"), F.count("*").alias("groups"))
+    sought = rare.join(largest.where("groups > 1"), "shingle").where("root <> largest.root")
+    sought = sought.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "size", "left")])
+    enough = F.least("left", "left_a") * (1 + least) >= least * (F.col("size") + F.col("size_a")) - 1e-6
+    pairs = sought.join(rare, "shingle").where((F.col("root") != F.col("root_a")) & enough)
+    return pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -184,19 +212,23 @@ def near_duplicates(
     common = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     reach = F.sum("size").over(Window.partitionBy("node"))  # over the bands of one text
     place = F.struct(reach.alias("reach"), F.xxhash64("node").alias("hash"), "node")
-    members = banded.join(common, "band").select("band", "node", F.col("node").alias("root"), place.alias("place"))
+    members = banded.join(common, "band").select("band", "node", place.alias("place"))
     members = overwrite(members, work_path(spark, "bands"))
-
-    roots, led, leading = None, 0, 1
-    while True:
-        pairs = overwrite(_led_pairs(members, led, leading), work_path(spark, "pairs"))
-        if pairs.isEmpty():
-            break
-        links = overwrite(_verified(pairs, signed, least), work_path(spark, "near"))
-        if not links.isEmpty():
-            roots = components(links if roots is None else links.union(roots.select("node", "root")))
-            members = overwrite(_still_apart(members, roots), work_path(spark, "bands"))
-        led, leading = leading, leading * MORE_LEADERS
+    # Only texts that share a band need their shingles; the others are put aside before the shuffle.
+    sharing = members.select("node").distinct()
+    compared = signed.where("node is not null").where(may_hold(sieve_of(sharing, "node"), F.col("node")))
+    sets = compared.join(sharing, "node", "left_semi").groupBy("node").agg(F.first("elements").alias("elements"))
+    sets = overwrite(sets, work_path(spark, "shingles"))
+
+    roots = None
+    links = overwrite(_verified(_led_pairs(members), sets, least), work_path(spark, "near"))
+    if not links.isEmpty():
+        roots = components(links)
+    nobody = spark.createDataFrame([], "node long, root long")
+    apart = overwrite(_still_apart(members, nobody if roots is None else roots), work_path(spark, "apart"))
+    more = overwrite(_verified(_rare_pairs(apart, sets, least), sets, least), work_path(spark, "near"))
+    if not more.isEmpty():
+        roots = components(more if roots is None else more.union(roots.select("node", "root")))
 
     classes = signed.select("key", "text_hash", "node")
     if roots is not None:
@@ -218,9 +250,18 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that come first in their class, each of them once."""
-    found = near_duplicates(docs, key, text, **options).where("first")
-    stays = found.select(F.col(key).alias("__key"), F.col("text_hash").alias("__hash")).distinct()
+    """The rows of ``docs`` that come first in their class, each of them once.
+
+    Rows whose key no duplicate has stay where they are; only the others are
+    joined with their classes.
+    """
+    found = near_duplicates(docs, key, text, **options).groupBy(F.col(key).alias("__key"), F.col("text_hash").alias("__text"))
+    found = found.agg(F.max("first").alias("first"), F.count("*").alias("times"))
+    found = overwrite(found, work_path(docs.sparkSession, "first"))
+    several = found.where("not first or times > 1").select(F.xxhash64("__key").alias("hash"))
     hashed = docs.withColumn("__text", F.xxhash64(text))
+    hashed = hashed.withColumn("__several", may_hold(sieve_of(several, "hash"), F.xxhash64(key)))
+    stays = found.where("first").select("__key", F.col("__text").alias("__hash"))
     same = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__text") == F.col("__hash"))
-    return hashed.join(stays, same, "left_semi").dropDuplicates([key, "__text"]).select(*docs.columns)
+    unsure = hashed.where("__several").join(stays, same, "left_semi").dropDuplicates([key, "__text"])
+    return hashed.where("not __several").select(*docs.columns).unionByName(unsure.select(*docs.columns))

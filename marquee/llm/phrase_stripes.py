@@ -8,8 +8,8 @@ that contains a shorter one.
 
 Prefixes grow by one word at a time. A phrase can only be frequent if both phrases
 one word shorter are, so texts are read again for the next length with a sieve
-of the frequent phrases: an array of bits of fixed size that lets some others
-pass, which the exact counts remove later, but holds none of them back.
+of the frequent phrases, which lets some others pass that the exact counts remove
+later, but holds none of them back.
 
 Long stripes are dealt by the next word over several parts, so no prefix, however
 common, has to fit into one task.
@@ -23,12 +23,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.sieve import passes, sieve_of
 from marquee.llm.vocabulary import Vocabulary, joined_hashes
 from marquee.session import work_path
 from marquee.sources.storage import overwrite
@@ -37,8 +37,6 @@ LEAST, LONGEST, KEPT = 10, 3, 2000
 UNKNOWN = "und"
 PARTS = 8  # that a stripe is dealt over
 AT_ONCE = 2_000_000  # words that a task counts together
-SIEVE_BITS = 27
-RUN = 1 << 15  # 64-bit numbers of the sieve that travel together
 END = b"\n"  # stands after every piece of a text; no word can be equal to it
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 STRIPES = "grouping string, prefix string, part int, next array<string>, times array<long>"
@@ -66,7 +64,7 @@ def _stripes_of(
     at = np.flatnonzero(whole)
     if sieve is not None:
         for shift in (0, 1):
-            at = at[_passes(sieve, [hashes[columns[shift + i][at]] for i in range(size)])]
+            at = at[passes(sieve, joined_hashes([hashes[columns[shift + i][at]] for i in range(size)]))]
     code = columns[0][at]
     for column in columns[1:size]:
         code = np.unique(code * len(known) + column[at], return_inverse=True)[1]
@@ -77,11 +75,6 @@ def _stripes_of(
     return at[first], times, begins, stripe[begins] % PARTS
 
 
-def _passes(sieve: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
-    place = joined_hashes(hashes) >> np.uint64(64 - SIEVE_BITS)
-    return (sieve[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def stripes(docs: DataFrame, text: str, group: str, size: int, sieve: np.ndarray | None = None) -> DataFrame:
     """What tasks count in the texts they read: columns ``STRIPES``, not added up yet."""
 
@@ -140,35 +133,18 @@ def added_up(counted: DataFrame, least: int) -> DataFrame:
     return sums.select(*keys, both, "times").groupBy(*keys, "next").agg(F.sum("times").alias("times")).drop("part")
 
 
-def sieve_of(phrases: DataFrame) -> np.ndarray:
-    """Bits that are set for every phrase (column ``phrase``) of the table.
+def phrase_hashes(phrases: DataFrame) -> DataFrame:
+    """``joined_hashes`` of the words of every phrase (all of the same length), as ``hash``."""
 
-    Its size is the same for any table: 2 ** SIEVE_BITS bits.
-    """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = Vocabulary()
-            rows = [known.numbers(phrase.encode().split(b" ")) for phrase in batch.column(0).to_pylist()]
-            if rows:
-                hashes = known.hashes()
-                place = joined_hashes([hashes[column] for column in np.array(rows).T]) >> np.uint64(64 - SIEVE_BITS)
-                np.bitwise_or.at(bits, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
-        found = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(bits[found].view(np.int64))], names=["place", "bits"])
-
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        packed = np.zeros(RUN, np.int64)
-        packed[rows["place"] % RUN] = rows["bits"]
-        return pd.DataFrame({"run": [key[0]], "packed": [packed.tobytes()]})
-
-    marked = phrases.select("phrase").mapInArrow(mark, "place long, bits long")
-    merged = marked.groupBy("place").agg(F.bit_or("bits").alias("bits")).withColumn("run", F.floor(F.col("place") / RUN))
-    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
-    for run, packed in merged.groupBy("run").applyInPandas(pack, "run long, packed binary").toLocalIterator():
-        sieve[run * RUN : (run + 1) * RUN] = np.frombuffer(packed, np.uint64)
-    return sieve
+            rows = np.array([known.numbers(phrase.encode().split(b" ")) for phrase in batch.column(0).to_pylist()])
+            hashes = known.hashes()
+            found = joined_hashes([hashes[column] for column in rows.T]) if len(rows) else hashes
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["hash"])
+
+    return phrases.select("phrase").mapInArrow(hashed, "hash long")
 
 
 def frequent_phrases(
@@ -192,7 +168,7 @@ def frequent_phrases(
         longer = sums.where("next is not null").select("grouping", joined, "times", F.lit(size + 1).alias("size"))
         known.append(longer)
         if size + 1 < longest:
-            sieve = sieve_of(longer)
+            sieve = sieve_of(phrase_hashes(longer), "hash")
     phrases = known[0]
     for frame in known[1:]:
         phrases = phrases.unionByName(frame)
