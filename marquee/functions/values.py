@@ -100,7 +100,10 @@ def split_list(c: Column | str) -> Column:
 
 def rating_to_percent(c: Column | str) -> Column:
     """Ten-point rating text times ten, rounded half away from zero (``8.7`` gives 87)."""
-    return F.round(parse_decimal(c) * 10, 0).try_cast("bigint")
+    c = _col(c)
+    # Decimals of every length count; a whole part too long for that many is read with fewer.
+    numbers = [F.when(c.rlike(_DECIMAL), c.try_cast(f"decimal(38,{places})")) for places in (28, 9)]
+    return F.coalesce(*[F.round(number * 10, 0).try_cast("bigint") for number in numbers])
 
 
 def score_to_percent(c: Column | str) -> Column:
@@ -114,8 +117,8 @@ def score_to_percent(c: Column | str) -> Column:
     Non-numbers, division by zero, overflow and NULL give -1.
     """
     c = _col(c)
-    left = parse_decimal(F.regexp_extract(c, "^([^/]*)/", 1)).cast("double")
-    right = parse_decimal(F.regexp_extract(c, "^[^/]*/(.*)$", 1)).cast("double")
+    sides = [F.regexp_extract(c, pattern, 1) for pattern in ("^([^/]*)/", "^[^/]*/(.*)$")]
+    left, right = [F.when(side.rlike(_DECIMAL), side.try_cast("double")) for side in sides]
     quotient = F.try_multiply(F.try_divide(left, right), F.lit(100.0)).try_cast("bigint")
     value = (
         F.when(F.instr(c, "%") > 0, parse_integer(F.regexp_replace(c, "%", "")))

@@ -13,13 +13,13 @@ from marquee import functions as mf
 from marquee.functions import UNKNOWN_DISTRIBUTOR
 from marquee.operators import movies as mv
 from marquee.operators.keys import assign_surrogate_keys
-from marquee.operators.latest import FACT_ROW_ORDER
+from marquee.operators.latest import FACT_ROW_ORDER, MOVIE_VERSION_ORDER, latest_rows, usable_elements
 from marquee.plans.model import Snapshot, snapshot
 from marquee.sources import tables
-from marquee.sources.movie_json import file_elements, string_field, valid_files
+from marquee.sources.movie_json import LOADED, file_elements, parse_files, strict_string_field, string_field
 from marquee.sources.tables import RAW_REVENUE_COLUMNS
 from marquee.session import work_path
-from marquee.sources.storage import overwrite_partitions
+from marquee.sources.storage import overwrite, overwrite_partitions, read_or_empty
 
 
 def revenue_latest_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,26 +120,38 @@ def movie_file_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return elements.select("source_name", "position", "api_call_title", "response_flag")
 
 
+RAW_MOVIES_SCHEMA = (
+    "stg_created_date timestamp_ntz, source_name string, source_modified_date timestamp_ntz, status string, "
+    "response array<variant>, element_count bigint"
+)
+
+
 def load_movie_files(files: DataFrame, raw_table: str, load_id: str | None = None) -> DataFrame:
-    """Append the valid files to the raw movie table; invalid files are skipped.
+    """Append the files to the raw movie table; return all valid files loaded so far.
 
-    The raw table keeps the lineage columns and ``response``, the parsed
-    array as a variant. With ``load_id`` the files are written as that
-    load's partition, replacing it when the load is repeated. Returns the
-    whole raw table with ``element_count``.
+    The raw table keeps the lineage columns, the parsed array as ``response``
+    and ``element_count``. A file that is no JSON array has neither, and its
+    ``status`` says why. With ``load_id`` the files are written as that load's
+    partition, replacing it when the load is repeated.
     """
-    valid = valid_files(files).select(
+    loaded = parse_files(files).select(
         "stg_created_date",
         "source_name",
         "source_modified_date",
-        F.col("document").alias("response"),
-        "element_count",
+        "status",
+        F.col("elements").alias("response"),
+        F.when(F.col("elements").isNotNull(), F.size("elements")).cast("bigint").alias("element_count"),
     )
     if load_id is None:
-        valid.write.mode("append").parquet(raw_table)
+        loaded.write.mode("append").parquet(raw_table)
     else:
-        overwrite_partitions(valid.withColumn("load_id", F.lit(load_id)), raw_table, "load_id")
-    return files.sparkSession.read.parquet(raw_table)
+        overwrite_partitions(loaded.withColumn("load_id", F.lit(load_id)), raw_table, "load_id")
+    return raw_movies(files.sparkSession, raw_table).where(F.col("status") == LOADED)
+
+
+def raw_movies(spark: SparkSession, raw_table: str) -> DataFrame:
+    """Every file the raw movie table knows, skipped ones included."""
+    return read_or_empty(spark, raw_table, RAW_MOVIES_SCHEMA)
 
 
 def movie_json_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +161,40 @@ def movie_json_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.select("source_name", "source_modified_date", "element_count")
 
 
+def metadata_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed metadata file and of its elements.
+
+    A file is ``loaded``, ``not an array`` or ``not JSON``. Its elements are unusable
+    (the service knew no answer, or no title was sent), current (the latest answer
+    for their title) or superseded.
+    """
+    parsed = parse_files(tables.movie_files(spark, folder))
+    named = parsed.select("source_name", "source_modified_date", "status", F.posexplode_outer("elements").alias("position", "element"))
+    # The elements' flags are small; written once, they serve both counts below.
+    flags = named.select(
+        "source_name",
+        "source_modified_date",
+        "status",
+        "position",
+        strict_string_field("element", "APICallTitle").alias("api_call_title"),
+        string_field("element", "Response").alias("response_flag"),
+    )
+    flags = overwrite(flags, work_path(spark, "metadata_elements"))
+    usable = usable_elements(flags)
+    latest = latest_rows(usable, ["api_call_title"], MOVIE_VERSION_ORDER).groupBy("source_name").agg(F.count("*").alias("current"))
+    answered = usable.groupBy("source_name").agg(F.count("*").alias("usable"))
+    files = flags.groupBy("source_name", "status").agg(F.count("position").alias("elements"))
+    counted = files.join(answered, "source_name", "left").join(latest, "source_name", "left").fillna(0, ["usable", "current"])
+    return counted.select(
+        "source_name",
+        "status",
+        "elements",
+        (F.col("elements") - F.col("usable")).alias("unusable"),
+        "current",
+        (F.col("usable") - F.col("current")).alias("superseded"),
+    )
+
+
 def distributors_of(revenues: DataFrame) -> DataFrame:
     """Distinct distributor names of current revenue, without the unknown marker."""
     named = revenues.select("distributor").where(F.col("distributor") != F.lit(UNKNOWN_DISTRIBUTOR))

@@ -192,3 +192,19 @@ SELECT title, current_revenue, CAST(fact_revenue AS BIGINT) AS fact_revenue,
        CAST(pending_revenue AS BIGINT) AS pending_revenue,
        CAST(current_revenue - fact_revenue - pending_revenue AS BIGINT) AS collapsed_revenue
 FROM parts"""
+
+# Every landed metadata file, and what became of its elements.
+METADATA_RECONCILIATION = f"""{SNAPSHOT_PRELUDE},
+answers AS (
+  SELECT source_name, count(*) AS elements,
+         count(*) FILTER (json_type(element, '$.APICallTitle') = 'VARCHAR'
+                          AND coalesce(json_extract_string(element, '$.Response') <> 'False', TRUE)) AS usable
+  FROM movie_elements GROUP BY source_name
+),
+chosen AS (SELECT source_name, count(*) AS current FROM latest_movies GROUP BY source_name)
+SELECT source_name,
+       CASE WHEN NOT json_valid(response) THEN 'not JSON'
+            WHEN json_type(response) = 'ARRAY' THEN 'loaded' ELSE 'not an array' END AS status,
+       coalesce(elements, 0) AS elements, coalesce(elements - usable, 0) AS unusable,
+       coalesce(current, 0) AS current, coalesce(usable, 0) - coalesce(current, 0) AS superseded
+FROM movie_files LEFT JOIN answers USING (source_name) LEFT JOIN chosen USING (source_name)"""

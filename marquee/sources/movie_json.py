@@ -3,7 +3,11 @@
 A landed file holds one JSON array of objects, each the lookup service's
 answer for one title plus ``APICallTitle``, the title that was sent. Files are
 parsed into Spark's ``VARIANT`` type; a file whose text is not a JSON array
-(truncated, invalid or another value) is skipped, never fatal.
+(truncated, invalid or another value) is skipped, never fatal, and listed with
+the reason.
+
+A variant has a greatest size. The array of a larger file is therefore cut into
+the texts of its elements first, each of which becomes a variant of its own.
 """
 
 from __future__ import annotations
@@ -13,31 +17,34 @@ from pyspark.sql import functions as F
 
 from marquee.sources.tables import LINEAGE_COLUMNS
 
+WHOLE = 64 << 20  # bytes of text up to which a file is parsed in one piece
+LOADED, NOT_AN_ARRAY, NOT_JSON = "loaded", "not an array", "not JSON"
+
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per distinct file with the parsed ``document`` and its ``elements``.
+    """One row per distinct file with its lineage, ``status`` and ``elements``.
 
-    ``document`` is the whole text as a variant (NULL when it is not JSON);
-    ``elements`` is ``array<variant>``, NULL when the document is not an
-    array. Repeated rows of one file (same ``source_name``) count once.
+    ``elements`` is ``array<variant>``, NULL unless the status is ``LOADED``.
+    Repeated rows of one file (same ``source_name``) count once.
     """
     distinct_files = files.dropDuplicates(["source_name"])
-    parsed = distinct_files.select(*LINEAGE_COLUMNS, F.try_parse_json("response").alias("document"))
-    return parsed.select(
+    large = F.octet_length("response") > F.lit(WHOLE)
+    sized = distinct_files.select(
         *LINEAGE_COLUMNS,
-        "document",
-        F.try_variant_get("document", "$", "array<variant>").alias("elements"),
+        F.when(large, F.col("response")).alias("large"),
+        F.when(~large, F.try_parse_json("response")).alias("document"),
     )
+    cut = F.transform(F.from_json("large", "array<string>"), lambda element: F.try_parse_json(element))
+    other = F.col("document").isNotNull() | F.from_json("large", "map<string,string>").isNotNull()
+    parsed = sized.withColumn("elements", F.coalesce(F.try_variant_get("document", "$", "array<variant>"), cut))
+    status = F.when(F.col("elements").isNotNull(), LOADED).when(other, NOT_AN_ARRAY).otherwise(NOT_JSON)
+    return parsed.select(*LINEAGE_COLUMNS, status.alias("status"), "elements")
 
 
 def valid_files(files: DataFrame) -> DataFrame:
     """Files whose text is a JSON array, with ``element_count``."""
-    parsed = parse_files(files)
-    return parsed.where(F.col("elements").isNotNull()).select(
-        *LINEAGE_COLUMNS,
-        "document",
-        "elements",
-        F.size("elements").cast("bigint").alias("element_count"),
+    return parse_files(files).where(F.col("elements").isNotNull()).select(
+        *LINEAGE_COLUMNS, "elements", F.size("elements").cast("bigint").alias("element_count")
     )
 
 
