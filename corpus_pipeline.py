@@ -32,10 +32,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, which may be never."""
-    mixed = mixing.mix(docs)
+    # Packed into one column, the documents' own columns cannot clash with those of the mix.
+    mixed = mixing.mix(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("__document")))
     times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
     repeats = F.explode(F.array_repeat(F.lit(0), times)).alias("__repeat")
-    return mixed.select(*docs.columns, repeats).drop("__repeat")
+    return mixed.select("__document.*", repeats).drop("__repeat")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
