@@ -141,15 +141,19 @@ class LanguageChain:
         return out[place], counts
 
     def predict(self, texts: list[str], lexicon: Lexicon | None = None) -> tuple[list[str], np.ndarray]:
-        """Each text's main language and its share of the words; ``und`` and 0 without letters."""
+        """Each text's main language and its share of the words; ``und`` and 0 without letters or known languages."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         shares, counts = self.label(texts, lexicon)
         sums = np.zeros((len(texts), len(self.languages)))
         filled = np.flatnonzero(counts)
         if len(filled):
             starts = (np.cumsum(counts) - counts)[filled]
             sums[filled] = np.add.reduceat(shares.astype(np.float64), starts) / counts[filled, None]
+        lettered = np.array([any(map(str.isalpha, text)) for text in texts], bool)  # words may be number signs only
+        sums[~lettered] = 0
         best = sums.argmax(axis=1)
-        names = [self.languages[b] if n else UNKNOWN for b, n in zip(best, counts, strict=True)]
+        names = [self.languages[b] if known else UNKNOWN for b, known in zip(best, lettered & (counts > 0), strict=True)]
         return names, np.clip(sums[np.arange(len(texts)), best], 0, 1)
 
 
