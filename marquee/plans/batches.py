@@ -17,20 +17,42 @@ from pyspark.sql import functions as F
 
 from marquee.operators.changes import new_images
 from marquee.operators.marts import as_labelled, sum_mart, member_mart, title_mart, union_all
-from marquee.operators.latest import usable_elements
-from marquee.plans.model import FIRST_RUN_AT, FIRST_RUN_CUTOFF, SECOND_RUN_AT, Snapshot, staged, two_runs
+from marquee.operators.latest import latest_revenues, usable_elements
+from marquee.operators.movies import movie_attributes
+from marquee.plans.model import (
+    FIRST_RUN_AT,
+    FIRST_RUN_CUTOFF,
+    SECOND_RUN_AT,
+    Snapshot,
+    StagedSnapshot,
+    arrivals,
+    staged,
+    two_runs,
+)
 from marquee.sources.movie_json import file_elements
 from marquee.plans.warehouse import (
     Warehouse,
     WarehouseStore,
+    dates_of_movies,
     fact_view,
     full_load,
+    merge_dates,
+    merge_distributors,
+    merge_movies,
+    merge_reviewers,
+    merge_reviews,
     movie_changes,
     refresh,
     revenue_changes,
 )
 from marquee.session import work_path
+from marquee.sources import tables
 from marquee.sources.storage import overwrite, run_together
+from marquee.streaming.latest import LatestRevenueStore, apply_revenue_batch
+from marquee.streaming.movies import LatestMovieStore, apply_movie_files
+
+# Version of the tables that each run writes, and the time it is stamped with.
+RUNS = {1: FIRST_RUN_AT, 2: SECOND_RUN_AT}
 
 
 @dataclass
@@ -59,11 +81,14 @@ class TwoBatches:
 
     @cached_property
     def revenue_feed(self) -> DataFrame:
+        return revenue_changes(self._touched_revenues(self.first), self._touched_revenues(self.second))
+
+    def _touched_revenues(self, run: Snapshot) -> DataFrame:
+        """The run's latest rows of the keys with arrived rows; without a stored table, only these are ranked."""
         keys = self.arrived_revenue_keys
-        return revenue_changes(
-            self.first.revenues.join(keys, ["id", "date"], "left_semi"),
-            self.second.revenues.join(keys, ["id", "date"], "left_semi"),
-        )
+        if isinstance(run, StagedSnapshot):
+            return run.revenues.join(keys, ["id", "date"], "left_semi")
+        return latest_revenues(run.raw_revenues.join(keys, ["id", "date"], "left_semi"))
 
     @cached_property
     def movie_feed(self) -> DataFrame:
@@ -147,25 +172,66 @@ def refresh_gate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_images(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """New images of revenue records in the first and the second run; reads no metadata."""
+    store = LatestRevenueStore(work_path(spark, "latest-revenues"))
+    loads = enumerate(arrivals(tables.revenue_loads(spark, folder)), start=1)
+    return [new_images(apply_revenue_batch(rows, store, load)) for load, rows in loads]
+
+
+def movie_images(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """New images of movies in the first and the second run; reads no revenue."""
+    store = LatestMovieStore(work_path(spark, "latest-movies"))
+    loads = enumerate(arrivals(tables.movie_files(spark, folder)), start=1)
+    return [new_images(apply_movie_files(spark, files, store, load)) for load, files in loads]
+
+
 def merge_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension after the second run; first-run dates keep their ids."""
-    return merge_two_batches(spark, folder).after_second.dim_dates.select("date_value", "id")
+    store = WarehouseStore(spark, work_path(spark, "warehouse"))
+    days = [rows.select(F.col("date").alias("date_value")) for rows in revenue_images(spark, folder)]
+    movie_days = [dates_of_movies(movie_attributes(movies)) for movies in movie_images(spark, folder)]
+    for version, now in RUNS.items():
+        seen = days[version - 1].unionByName(movie_days[version - 1])
+        dates = merge_dates(store, version, store.load(version - 1), seen, now)
+    return dates.select("date_value", "id")
 
 
 def merge_dim_distributors(spark: SparkSession, folder: str) -> DataFrame:
     """Distributor dimension after the second run; first-run distributors keep their ids."""
-    return merge_two_batches(spark, folder).after_second.dim_distributors.select("distributor", "id")
+    store = WarehouseStore(spark, work_path(spark, "warehouse"))
+    for (version, now), rows in zip(RUNS.items(), revenue_images(spark, folder)):
+        distributors = merge_distributors(store, version, store.load(version - 1), rows, now)
+    return distributors.select("distributor", "id")
 
 
 def merge_dim_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewer dimension after the second run; first-run reviewers keep their ids."""
-    return merge_two_batches(spark, folder).after_second.dim_movies_reviewers.select("reviewer", "id")
+    store = WarehouseStore(spark, work_path(spark, "warehouse"))
+    for (version, now), movies in zip(RUNS.items(), movie_images(spark, folder)):
+        reviewers = merge_reviewers(store, version, store.load(version - 1), movies, now)
+    return reviewers.select("reviewer", "id")
+
+
+def _merge_movie_run(store: WarehouseStore, version: int, movies: DataFrame) -> DataFrame:
+    """Merge one run's movies, and the dates they refer to, into their dimensions."""
+    prev, now = store.load(version - 1), RUNS[version]
+    attributes = movie_attributes(movies, keep=("_is_update",))
+    dates = merge_dates(store, version, prev, dates_of_movies(attributes), now)
+    return merge_movies(store, version, prev, attributes, dates, now)
+
+
+def merged_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie dimension after the second run."""
+    store = WarehouseStore(spark, work_path(spark, "warehouse"))
+    for version, movies in zip(RUNS, movie_images(spark, folder)):
+        dimension = _merge_movie_run(store, version, movies)
+    return dimension
 
 
 def merge_dim_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Movie dimension after the second run: attributes overwritten, ids and creation times kept."""
-    movies = merge_two_batches(spark, folder).after_second.dim_movies
-    return movies.select(
+    return merged_movies(spark, folder).select(
         "title", "id", "full_title", "rated", "release_date_id", "length_min", "genre", "actors", "awards",
         "is_series", "boxoffice", "created_date", "updated_date",
     )
@@ -173,18 +239,30 @@ def merge_dim_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Creation and last-update times of each movie row across the two runs."""
-    movies = merge_two_batches(spark, folder).after_second.dim_movies
-    return movies.select("title", "created_date", "updated_date")
+    return merged_movies(spark, folder).select("title", "created_date", "updated_date")
 
 
 def merge_dim_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores after the second run, with scores a newer response dropped kept."""
-    wh = merge_two_batches(spark, folder).after_second
-    movies = wh.dim_movies.select(F.col("id").alias("movie_id"), "title")
-    reviewers = wh.dim_movies_reviewers.select(F.col("id").alias("reviewer_id"), "reviewer")
-    return wh.dim_reviews_results.join(movies, "movie_id").join(reviewers, "reviewer_id").select(
-        "title", "reviewer", "score_percent"
-    )
+    store = WarehouseStore(spark, work_path(spark, "warehouse"))
+    for (version, now), images in zip(RUNS.items(), movie_images(spark, folder)):
+        prev = store.load(version - 1)
+        dim_movies = _merge_movie_run(store, version, images)
+        dim_reviewers = merge_reviewers(store, version, prev, images, now)
+        reviews = merge_reviews(store, version, prev, images, dim_movies, dim_reviewers, now)
+    movies = dim_movies.select(F.col("id").alias("movie_id"), "title")
+    reviewers = dim_reviewers.select(F.col("id").alias("reviewer_id"), "reviewer")
+    return reviews.join(movies, "movie_id").join(reviewers, "reviewer_id").select("title", "reviewer", "score_percent")
+
+
+def pending_revenue_hold(spark: SparkSession, folder: str) -> DataFrame:
+    """Current revenue rows held back because their movie has no metadata yet.
+
+    The first run stores its pending rows; the second moves those whose movie has
+    arrived into the fact and keeps the rest.
+    """
+    pending = merge_two_batches(spark, folder).after_second.pending_revenues
+    return pending.select("id", "date", "title", "revenue", "source_modified_date")
 
 
 def merge_fact_revenues(spark: SparkSession, folder: str) -> DataFrame:

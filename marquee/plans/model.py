@@ -131,3 +131,9 @@ def snapshot(spark: SparkSession, folder: str, before: dt.datetime | None = None
 def two_runs(spark: SparkSession, folder: str) -> tuple[Snapshot, Snapshot]:
     """The first run (files before ``FIRST_RUN_CUTOFF``) and the run over everything."""
     return snapshot(spark, folder, FIRST_RUN_CUTOFF), snapshot(spark, folder)
+
+
+def arrivals(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` of files that the first run finds, and those that only arrive for the second."""
+    modified, cutoff = F.col("source_modified_date"), F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz")
+    return rows.where(modified < cutoff), rows.where((modified >= cutoff) | modified.isNull())

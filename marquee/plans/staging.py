@@ -14,23 +14,36 @@ from marquee.functions import UNKNOWN_DISTRIBUTOR
 from marquee.operators import movies as mv
 from marquee.operators.keys import assign_surrogate_keys
 from marquee.operators.latest import FACT_ROW_ORDER, MOVIE_VERSION_ORDER, latest_rows, usable_elements
-from marquee.plans.model import Snapshot, snapshot
+from marquee.plans.model import Snapshot, arrivals, snapshot
 from marquee.sources import tables
 from marquee.sources.movie_json import LOADED, file_elements, parse_files, strict_string_field, string_field
-from marquee.sources.tables import RAW_REVENUE_COLUMNS
 from marquee.session import work_path
 from marquee.sources.storage import overwrite, overwrite_partitions, read_or_empty
+from marquee.streaming.latest import LatestRevenueStore, apply_revenue_batch
+from marquee.streaming.movies import LatestMovieStore, apply_movie_files
 
 
 def revenue_latest_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest version of every daily revenue record ``(id, date)``."""
-    return snapshot(spark, folder).revenues.select(*RAW_REVENUE_COLUMNS)
+    """Latest version of every daily revenue record ``(id, date)``.
+
+    The rows arrive in two loads. Each is folded into the stored table and leaves
+    the net changes in the table's change log for the merges that follow.
+    """
+    store = LatestRevenueStore(work_path(spark, "latest-revenues"))
+    for load, rows in enumerate(arrivals(tables.revenue_loads(spark, folder)), start=1):
+        apply_revenue_batch(rows, store, load)
+    return store.current(spark)
 
 
 def movie_latest_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest metadata response per requested title, with the chosen file's lineage."""
-    movies = snapshot(spark, folder).movies
-    return movies.select(
+    """Latest metadata response per requested title, with the chosen file's lineage.
+
+    Like the revenue table, it is stored with a change log and kept current over two loads.
+    """
+    store = LatestMovieStore(work_path(spark, "latest-movies"))
+    for load, files in enumerate(arrivals(tables.movie_files(spark, folder)), start=1):
+        apply_movie_files(spark, files, store, load)
+    return store.current(spark, load).select(
         "title", "source_name", "source_modified_date", string_field("response", "Title").alias("full_title")
     )
 
@@ -252,11 +265,6 @@ def fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return limited_worklist(missing_titles(spark, folder), WORKLIST_LIMIT)
 
 
-def pending_revenue_hold(spark: SparkSession, folder: str) -> DataFrame:
-    """Current revenue rows held back because their movie has no metadata yet."""
-    return snapshot(spark, folder).pending.select("id", "date", "title", "revenue", "source_modified_date")
-
-
 def title_collision_report(spark: SparkSession, folder: str) -> DataFrame:
     """``(title, date)`` pairs reported by several revenue ids; the fact keeps one."""
     revenues = snapshot(spark, folder).revenues

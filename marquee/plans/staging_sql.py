@@ -172,10 +172,6 @@ SELECT title FROM (
   SELECT DISTINCT title FROM latest_revenues WHERE title NOT IN (SELECT title FROM latest_movies))
 ORDER BY title LIMIT 100"""
 
-PENDING_REVENUE_HOLD = f"""{SNAPSHOT_PRELUDE}
-SELECT id, date, title, revenue, source_modified_date
-FROM latest_revenues WHERE title NOT IN (SELECT title FROM latest_movies)"""
-
 TITLE_COLLISION_REPORT = f"""{SNAPSHOT_PRELUDE}
 SELECT title, date, count(*) AS ids, CAST(sum(revenue) AS BIGINT) AS total_revenue,
        arg_max(id, (source_modified_date, revenue, theaters, distributor, source_name, id)) AS kept_id

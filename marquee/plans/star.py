@@ -13,11 +13,14 @@ from marquee.functions import UNKNOWN_DISTRIBUTOR, known_distributor
 from marquee.operators.keys import assign_surrogate_keys
 from marquee.operators.movies import review_scores
 from marquee.operators.marts import union_all
-from marquee.plans.model import FIRST_RUN_AT, snapshot
+from marquee.operators.latest import latest_movies
+from marquee.plans.model import FIRST_RUN_AT, arrivals, snapshot
 from marquee.plans.staging import observed_dates, reviewers_of
 from marquee.plans.warehouse import MOVIE_DATE_KEYS, Warehouse, WarehouseStore, fact_view, full_load
 from marquee.operators.movies import movie_dates
 from marquee.session import work_path
+from marquee.sources import tables
+from marquee.sources.storage import overwrite
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -33,8 +36,15 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key_assign(spark: SparkSession, folder: str) -> DataFrame:
-    """A stable positive integer id for every requested title with metadata."""
-    return assign_surrogate_keys(snapshot(spark, folder).known_titles, ["title"])
+    """A stable positive integer id for every requested title with metadata.
+
+    The ids of the first run's titles are stored before those that arrive later
+    are numbered after them, and facts read the stored table.
+    """
+    root = work_path(spark, "title-keys")
+    early, late = (latest_movies(files) for files in arrivals(tables.movie_files(spark, folder)))
+    stored = overwrite(assign_surrogate_keys(early, ["title"]), f"{root}/v=1")
+    return overwrite(assign_surrogate_keys(late, ["title"], stored), f"{root}/v=2")
 
 
 def fact_key_lookup(spark: SparkSession, folder: str) -> DataFrame:

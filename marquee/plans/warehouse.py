@@ -63,6 +63,7 @@ MOVIE_DATE_KEYS = (
     ("release_date", "release_date_id"),
     ("dvd_release_date", "dvd_release_date_id"),
 )
+FACT_CHANGES_SCHEMA = "movie_id bigint, date_id date, revenue bigint, sign int"
 MOVIE_COMPARE = ["source_name", "position"]
 
 
@@ -103,6 +104,11 @@ class WarehouseStore:
     def load(self, version: int) -> Warehouse:
         return Warehouse(**{name: self.table(name, version) for name in SCHEMAS})
 
+    def newest_before(self, version: int) -> int:
+        """The last version written before batch ``version``, 0 if none; a batch without changes wrote none."""
+        written = (v for v in range(version - 1, 0, -1) if exists(self.spark, self.path("dim_dates", v)))
+        return next(written, 0)
+
     def save(self, name: str, version: int, df: DataFrame) -> DataFrame:
         return overwrite(df, self.path(name, version))
 
@@ -140,7 +146,7 @@ def movie_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _dates_of_movies(attributes: DataFrame) -> DataFrame:
+def dates_of_movies(attributes: DataFrame) -> DataFrame:
     columns = [c for c, _ in MOVIE_DATE_KEYS]
     return attributes.select(F.explode(F.array(*columns)).alias("date_value"))
 
@@ -164,6 +170,61 @@ def _scores_per_key(movies: DataFrame) -> DataFrame:
     return review_scores(movies).groupBy("title", "reviewer").agg(F.max("score_percent").alias("score_percent"))
 
 
+def merge_dates(store: WarehouseStore, version: int, prev: Warehouse, days: DataFrame, now: dt.datetime) -> DataFrame:
+    """Add the dates in ``date_value`` of ``days`` to the date dimension."""
+    return store.save("dim_dates", version, insert_new_members(prev.dim_dates, days, "date_value", now))
+
+
+def merge_distributors(
+    store: WarehouseStore, version: int, prev: Warehouse, revenues: DataFrame, now: dt.datetime
+) -> DataFrame:
+    """Add the known distributors of ``revenues`` to the distributor dimension."""
+    named = revenues.select("distributor").where(F.col("distributor") != F.lit(UNKNOWN_DISTRIBUTOR))
+    return store.save(
+        "dim_distributors", version, insert_new_members(prev.dim_distributors, named, "distributor", now)
+    )
+
+
+def merge_reviewers(
+    store: WarehouseStore, version: int, prev: Warehouse, movies: DataFrame, now: dt.datetime
+) -> DataFrame:
+    """Add the review sources of ``movies`` and ``IMDb`` to the reviewer dimension."""
+    imdb = store.spark.range(1).select(F.lit(IMDB_REVIEWER).alias("reviewer"))
+    sources = review_scores(movies).select("reviewer").unionByName(imdb)
+    return store.save(
+        "dim_movies_reviewers", version, insert_new_members(prev.dim_movies_reviewers, sources, "reviewer", now)
+    )
+
+
+def merge_movies(
+    store: WarehouseStore, version: int, prev: Warehouse, attributes: DataFrame, dim_dates: DataFrame, now: dt.datetime
+) -> DataFrame:
+    """Insert new titles into the movie dimension and overwrite the attributes of changed ones."""
+    rows = _resolve_dates(attributes, dim_dates).drop("votes")
+    merged = upsert(prev.dim_movies, rows, ["title"], now, update_when=F.col("_is_update"))
+    return store.save("dim_movies", version, merged)
+
+
+def merge_reviews(
+    store: WarehouseStore,
+    version: int,
+    prev: Warehouse,
+    movies: DataFrame,
+    dim_movies: DataFrame,
+    dim_reviewers: DataFrame,
+    now: dt.datetime,
+) -> DataFrame:
+    """Upsert the review scores of ``movies``; scores that a newer answer no longer lists stay."""
+    scores = (
+        _scores_per_key(movies)
+        .join(dim_movies.select("title", F.col("id").alias("movie_id")), "title")
+        .join(dim_reviewers.select("reviewer", F.col("id").alias("reviewer_id")), "reviewer")
+        .select("movie_id", "reviewer_id", "score_percent")
+    )
+    merged = upsert(prev.dim_reviews_results, scores, ["movie_id", "reviewer_id"], now)
+    return store.save("dim_reviews_results", version, merged)
+
+
 def refresh(
     store: WarehouseStore,
     version: int,
@@ -176,10 +237,14 @@ def refresh(
 
     ``current_revenues`` is the latest-revenue table after the batch; it is
     read only for the ``(title, date)`` keys the batch touches. ``None``
-    means the feed's new images are the whole table (a first load).
+    means the feed's new images are the whole table (a first load). A batch
+    without any change writes nothing and returns the tables as they are.
     """
-    spark = store.spark
-    prev = store.load(version - 1)
+    newest = store.newest_before(version)
+    prev = store.load(newest)
+    if newest and new_images(revenue_feed).isEmpty() and new_images(movie_feed).isEmpty():
+        prev.fact_changes = store.spark.createDataFrame([], FACT_CHANGES_SCHEMA)
+        return prev
     # The batch's new images feed every step below; staging them once keeps
     # the latest-table ranking and JSON parsing from running once per step.
     rev_new, mov_new = run_together(
@@ -188,46 +253,21 @@ def refresh(
     )
     attributes = movie_attributes(mov_new, keep=("_is_update",))
 
-    dates = rev_new.select(F.col("date").alias("date_value")).unionByName(_dates_of_movies(attributes))
-    distributors = rev_new.select("distributor").where(F.col("distributor") != F.lit(UNKNOWN_DISTRIBUTOR))
-    sources = review_scores(mov_new).select("reviewer")
-    imdb = spark.range(1).select(F.lit(IMDB_REVIEWER).alias("reviewer"))
+    dates = rev_new.select(F.col("date").alias("date_value")).unionByName(dates_of_movies(attributes))
     # The three small dimensions do not depend on each other.
     dim_dates, dim_distributors, dim_reviewers = run_together(
-        lambda: store.save("dim_dates", version, insert_new_members(prev.dim_dates, dates, "date_value", now)),
-        lambda: store.save(
-            "dim_distributors", version, insert_new_members(prev.dim_distributors, distributors, "distributor", now)
-        ),
-        lambda: store.save(
-            "dim_movies_reviewers",
-            version,
-            insert_new_members(prev.dim_movies_reviewers, sources.unionByName(imdb), "reviewer", now),
-        ),
+        lambda: merge_dates(store, version, prev, dates, now),
+        lambda: merge_distributors(store, version, prev, rev_new, now),
+        lambda: merge_reviewers(store, version, prev, mov_new, now),
     )
-
-    movie_rows = _resolve_dates(attributes, dim_dates).drop("votes")
-    dim_movies = store.save(
-        "dim_movies",
-        version,
-        upsert(prev.dim_movies, movie_rows, ["title"], now, update_when=F.col("_is_update")),
-    )
-
+    dim_movies = merge_movies(store, version, prev, attributes, dim_dates, now)
     movie_keys = dim_movies.select("title", F.col("id").alias("movie_id"))
-    reviewer_keys = dim_reviewers.select("reviewer", F.col("id").alias("reviewer_id"))
-    scores = (
-        _scores_per_key(mov_new)
-        .join(movie_keys, "title")
-        .join(reviewer_keys, "reviewer")
-        .select("movie_id", "reviewer_id", "score_percent")
-    )
     # Revenue waiting for its movie, updated by this batch's new images.
     carried = prev.pending_revenues.join(rev_new.select("id", "date"), ["id", "date"], "left_anti").unionByName(rev_new)
     titles = movie_keys.select("title")
     ready = carried.join(titles, "title", "left_semi")
     dim_reviews, pending = run_together(
-        lambda: store.save(
-            "dim_reviews_results", version, upsert(prev.dim_reviews_results, scores, ["movie_id", "reviewer_id"], now)
-        ),
+        lambda: merge_reviews(store, version, prev, mov_new, dim_movies, dim_reviewers, now),
         lambda: store.save("pending_revenues", version, carried.join(titles, "title", "left_anti")),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marquee.plans import marts, model, staging
+from marquee.plans import marts, model
 
 
 def plan_text(df) -> str:
@@ -10,7 +10,7 @@ def plan_text(df) -> str:
 
 
 def test_latest_rows_limit_each_group_before_the_shuffle(spark, small):
-    text = plan_text(staging.revenue_latest_refresh(spark, small))
+    text = plan_text(model.snapshot(spark, small).revenues)
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
