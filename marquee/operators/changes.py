@@ -10,7 +10,7 @@ shuffles each side once by key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,30 @@ def change_feed(
     )
 
 
+def net_changes(
+    changes: DataFrame,
+    order: str,
+    keys: Sequence[str],
+    compare: Sequence[str] | None = None,
+    fingerprint: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Fold the changes of several batches into one net change per key.
+
+    ``order`` names the column holding the batch of a change. A key's record before
+    its first change is compared with the record after its last one, as in
+    ``change_feed``: a key that came and went, or that is back at its old values,
+    gives nothing.
+    """
+    images = [c for c in changes.columns if c not in (order, "_is_update")]
+    moment = F.struct(F.col(order), F.col("_action") == INSERT)  # in a batch, the old image goes before the new
+
+    def side(pick: Callable[..., Column], action: str) -> DataFrame:
+        ends = changes.groupBy(*keys).agg(pick(F.struct(*images), moment).alias("_end"))
+        return ends.select("_end.*").where(F.col("_action") == action).drop("_action")
+
+    return change_feed(side(F.min_by, DELETE), side(F.max_by, INSERT), keys, compare, fingerprint)
+
+
 def new_images(changes: DataFrame) -> DataFrame:
     """The ``INSERT`` images of a change feed: new records and new versions of updated ones."""
     return changes.where(F.col("_action") == F.lit(INSERT))

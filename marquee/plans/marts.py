@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import marts as mo
 from marquee.functions import known_distributor
+from marquee.operators.joins import spread_join
 from marquee.operators.movies import movie_dates
 from marquee.plans.model import Snapshot, snapshot
 from marquee.session import work_path
@@ -179,7 +180,8 @@ def movie_revenue_star(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact row of a known movie joined with the movie's release date."""
     snap = snapshot(spark, folder)
     releases = movie_dates(snap.movies).select("title", "release_date")
-    return snap.fact_rows.join(releases, "title", "inner").select(
+    # The join itself keeps known movies only, and one title may hold a large share of the rows.
+    return spread_join(snap.title_date_rows, releases, "title", within="date").select(
         "title",
         "date",
         "revenue",
