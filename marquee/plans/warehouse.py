@@ -7,14 +7,14 @@ Tables (``Warehouse``):
 * ``dim_movies_reviewers`` review sources plus ``IMDb``;
 * ``dim_movies``           one row per requested title with typed attributes;
 * ``dim_reviews_results``  one score per (movie, reviewer);
-* ``fact_revenues``        one row per (movie, date), partitioned by month;
+* ``fact_revenues``        one row per (movie, date), stored by month and movie bucket;
 * ``pending_revenues``     current revenue rows whose movie is not known yet.
 
 ``refresh`` applies one batch of revenue and movie changes in dependency order:
 the three small dimensions, then movies, reviews and the fact. Dimensions are
 written before the fact reads their ids. The fact merge recomputes only the
 ``(title, date)`` keys the batch touches, from the current latest-revenue
-table, and rewrites only the month partitions those keys fall in. Revenue of
+table, and rewrites only the parts of months those keys fall in. Revenue of
 a movie without metadata waits in ``pending_revenues`` and is released once
 the movie arrives. A full load is a refresh of an empty warehouse with every
 row as an insert.
@@ -33,6 +33,7 @@ from marquee.operators.changes import INSERT, change_feed, new_images
 from marquee.operators.latest import one_row_per_title_date
 from marquee.operators.merge import AUDIT_COLUMNS, insert_new_members, upsert
 from marquee.operators.movies import IMDB_REVIEWER, movie_attributes, review_scores
+from marquee.sources.month_buckets import PARTS, PARTS_SCHEMA, stored_buckets, touched_parts, with_parts
 from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty, run_together, write_once
 from marquee.sources.tables import RAW_REVENUE_COLUMNS, RAW_REVENUE_SCHEMA
 
@@ -51,7 +52,7 @@ SCHEMAS = {
     "dim_reviews_results": f"movie_id bigint, reviewer_id bigint, id bigint, score_percent bigint, {_AUDIT}",
     "fact_revenues": (
         "movie_id bigint, date_id date, id bigint, distributor_id bigint, revenue bigint, "
-        f"theaters_number bigint, {_AUDIT}, month date"
+        f"theaters_number bigint, {_AUDIT}, {PARTS_SCHEMA}"
     ),
     "pending_revenues": RAW_REVENUE_SCHEMA,
 }
@@ -85,13 +86,15 @@ class WarehouseStore:
     Dimensions and pending rows are written once per batch version
     (``<table>/v=<n>``), so a batch reads the previous version while it
     writes its own and a replay of batch ``n`` starts from the same state.
-    The fact is one table partitioned by month; a batch stages its rewritten
-    months under ``_staging/v=<n>`` and then replaces just those partitions.
+    The fact is one table stored by month and, below each month, by ``fact_buckets``
+    buckets of movies; a batch stages the parts it rewrites under ``_staging/v=<n>``
+    and then replaces just those. The number of buckets counts when the fact is new.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fact_buckets = fact_buckets
 
     def path(self, table: str, version: int | None = None) -> str:
         return f"{self.root}/{table}" if version is None else f"{self.root}/{table}/v={version}"
@@ -328,18 +331,18 @@ def fact_row_id():
 
 
 def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.datetime) -> _FactMerge:
-    """Upsert ``source`` into the fact by (movie, date), rewriting only touched months.
+    """Upsert ``source`` into the fact by (movie, date), rewriting only touched parts of months.
 
     A matched row is always overwritten; nothing is deleted. The merged
-    months and the signed before/after images of the touched keys are staged
+    parts and the signed before/after images of the touched keys are staged
     under the batch version first, so a replay reuses the same result.
     """
     staged = store.stage("fact_source", version, source)
-    month = F.trunc("date_id", "month")
-    months = months_of(staged.select(month.alias("month")))
-    target = store.table("fact_revenues", version).where(F.col("month").isin(months)).drop("month")
+    buckets = stored_buckets(store.spark, store.path("fact_revenues"), store.fact_buckets)
+    placed = with_parts(staged, "date_id", "movie_id", buckets)
+    target = touched_parts(store.table("fact_revenues", version), placed).drop(*PARTS)
     merged = upsert(target, staged, ["movie_id", "date_id"], now, id_from_keys=fact_row_id())
-    merged = merged.withColumn("month", month)
+    merged = with_parts(merged, "date_id", "movie_id", buckets)
 
     keys = staged.select("movie_id", "date_id")
     before = target.join(keys, ["movie_id", "date_id"], "left_semi").select(
@@ -347,14 +350,14 @@ def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.
     )
     after = staged.select("movie_id", "date_id", "revenue", F.lit(1).alias("sign"))
     if exists(store.spark, store.path("fact_revenues")):
-        # The merge reads the months it replaces, so it is staged first.
+        # The merge reads the parts it replaces, so it is staged first.
         changes, merged = run_together(
             lambda: store.stage("fact_changes", version, before.unionByName(after)),
-            lambda: store.stage("fact_months", version, merged),
+            lambda: store.stage("fact_parts", version, merged),
         )
     else:
         changes = store.stage("fact_changes", version, before.unionByName(after))
-    overwrite_partitions(merged, store.path("fact_revenues"), "month")
+    overwrite_partitions(merged, store.path("fact_revenues"), *PARTS)
     return _FactMerge(store.table("fact_revenues", version), changes)
 
 

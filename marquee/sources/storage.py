@@ -65,12 +65,12 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions of ``path`` (by ``column``) that ``df`` has rows for."""
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace only the partitions of ``path`` (by ``columns``) that ``df`` has rows for."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
