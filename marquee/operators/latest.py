@@ -4,6 +4,11 @@
 Spark plans it with a partial ``WindowGroupLimit`` before the shuffle, so every
 map task already drops all but one row per key: a key repeated in many files
 (or one hot key) shrinks before it is sent over the network.
+
+Few revenue rows repeat a key, so there the sort for that limit drops little and
+spills once input splits are large. Revenue rows are therefore dealt out by day
+first. All rows of a record, and all of a title's day, then lie in one partition,
+so one shuffle serves both rankings and only the dealt rows are sorted.
 """
 
 from __future__ import annotations
@@ -42,7 +47,7 @@ def latest_rows(df: DataFrame, keys: Sequence[str], newest_first: Sequence[str |
 
 def latest_revenues(raw: DataFrame) -> DataFrame:
     """One row per ``(id, date)`` of the raw revenue history: the newest version."""
-    return latest_rows(raw, ["id", "date"], REVENUE_VERSION_ORDER)
+    return latest_rows(raw.repartition("date"), ["id", "date"], REVENUE_VERSION_ORDER)
 
 
 def advance_latest_revenues(latest: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.latest import latest_revenues, one_row_per_title_date
 from marquee.sources.tables import RAW_REVENUE_COLUMNS
 from marquee.streaming.latest import LatestRevenueStore, apply_revenue_batch
 
@@ -37,6 +38,14 @@ def _rows(spark, file_day: int):
     )
 
 
+def test_both_rankings_share_one_shuffle(spark):
+    ranked = one_row_per_title_date(latest_revenues(_rows(spark, 1).unionByName(_rows(spark, 2))))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert ranked.count() == 20 * MONTHS
+    assert {row[0] for row in ranked.select("source_name").distinct().collect()} == {"file-2"}
+
+
 def test_stored_files_follow_months_and_not_tasks(spark, tmp_path, uncoalesced):
     store = LatestRevenueStore(str(tmp_path / "latest"))
     for batch in (1, 2, 3):
