@@ -24,8 +24,8 @@ from marquee.plans.model import (
     FIRST_RUN_CUTOFF,
     SECOND_RUN_AT,
     Snapshot,
-    StagedSnapshot,
     arrivals,
+    snapshot,
     staged,
     two_runs,
 )
@@ -84,11 +84,8 @@ class TwoBatches:
         return revenue_changes(self._touched_revenues(self.first), self._touched_revenues(self.second))
 
     def _touched_revenues(self, run: Snapshot) -> DataFrame:
-        """The run's latest rows of the keys with arrived rows; without a stored table, only these are ranked."""
-        keys = self.arrived_revenue_keys
-        if isinstance(run, StagedSnapshot):
-            return run.revenues.join(keys, ["id", "date"], "left_semi")
-        return latest_revenues(run.raw_revenues.join(keys, ["id", "date"], "left_semi"))
+        """The run's latest rows of the keys with arrived rows; only these are ranked."""
+        return latest_revenues(run.raw_revenues.join(self.arrived_revenue_keys, ["id", "date"], "left_semi"))
 
     @cached_property
     def movie_feed(self) -> DataFrame:
@@ -109,7 +106,6 @@ class MergedWarehouse:
     after_first: Warehouse
     after_second: Warehouse
     partials_before: DataFrame
-    runs: TwoBatches
 
 
 def two_batches(spark: SparkSession, folder: str) -> TwoBatches:
@@ -128,17 +124,19 @@ def merge_two_batches(spark: SparkSession, folder: str) -> MergedWarehouse:
     """Load the first batch, keep the per-movie partials, then merge the second batch."""
     store = WarehouseStore(spark, work_path(spark, "warehouse"))
     first, second = two_runs(spark, folder)
-    first_staged = staged(first, f"{store.root}/_runs/1")
-    arrived = second.raw_revenues.where(F.col("source_modified_date") >= cutoff_literal())
-    runs = TwoBatches(spark, first_staged, staged(second, f"{store.root}/_runs/2", first_staged, arrived))
-    # Rank the first run's tables once, side by side; the second run's latest
-    # revenues re-rank only the keys that received rows after the cutoff.
-    run_together(lambda: runs.first.revenues, lambda: runs.first.movies, lambda: runs.second.movies)
-    runs.second.revenues
-    after_first = full_load(store, runs.first.revenues, runs.first.movies, FIRST_RUN_AT)
+    runs = TwoBatches(spark, staged(first, f"{store.root}/_runs/1"), staged(second, f"{store.root}/_runs/2"))
+    # The stored latest revenues give each batch's changes as they take in its rows.
+    latest = LatestRevenueStore(f"{store.root}/_runs/latest-revenues")
+    early, late = arrivals(second.raw_revenues)
+    run_together(
+        lambda: apply_revenue_batch(early, latest, 1), lambda: runs.first.movies, lambda: runs.second.movies
+    )
+    after_first = full_load(store, latest.current(spark), runs.first.movies, FIRST_RUN_AT)
     partials = overwrite(movie_partials(after_first.fact_revenues), f"{store.root}/_partials/v=1")
-    after_second = refresh(store, 2, runs.second.revenues, runs.revenue_feed, runs.movie_feed, SECOND_RUN_AT)
-    return MergedWarehouse(store, after_first, after_second, partials, runs)
+    revenue_feed = apply_revenue_batch(late, latest, 2)
+    current = latest.current_by_month(spark)
+    after_second = refresh(store, 2, current, revenue_feed, runs.movie_feed, SECOND_RUN_AT)
+    return MergedWarehouse(store, after_first, after_second, partials)
 
 
 def revenue_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +279,7 @@ def rebuild_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     incremental = fact_view(merged.after_second).select(
         "title", "date", F.col("revenue").alias("incremental_revenue")
     )
-    rebuild = merged.runs.second.fact_rows.select("title", "date", F.col("revenue").alias("rebuild_revenue"))
+    rebuild = snapshot(spark, folder).fact_rows.select("title", "date", F.col("revenue").alias("rebuild_revenue"))
     both = incremental.join(rebuild, ["title", "date"], "full_outer")
     return both.where(~F.col("incremental_revenue").eqNullSafe(F.col("rebuild_revenue")))
 

@@ -274,9 +274,9 @@ def refresh(
         lambda: store.save("pending_revenues", version, carried.join(titles, "title", "left_anti")),
     )
 
-    touched = ready.select("title", "date").distinct()
+    touched = ready.select("title", "date")
     if current_revenues is None:
-        current = rev_new.join(touched, ["title", "date"], "left_semi")
+        current = ready.repartition("date")  # sent once; only the dealt rows are sorted
     elif "month" in current_revenues.columns:
         # A table partitioned by month is read only in the months touched.
         months = months_of(touched.select(F.trunc("date", "month").alias("month")))
