@@ -10,8 +10,12 @@ def plan_text(df) -> str:
 
 
 def test_latest_rows_limit_each_group_before_the_shuffle(spark, small):
-    text = plan_text(model.snapshot(spark, small).revenues)
+    snap = model.snapshot(spark, small)
+    text = plan_text(snap.movies)
     assert "WindowGroupLimit" in text and "Partial" in text
+    # Revenue rows seldom repeat a key: they are sent by day once, and not sorted before.
+    _, *below = plan_text(snap.revenues).split("Exchange hashpartitioning(date")
+    assert len(below) == 1 and "Sort" not in below[0]
 
 
 def test_marts_run_without_python(spark, small):
