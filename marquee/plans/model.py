@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.latest import latest_movies, latest_revenues, one_row_per_title_date
+from marquee.operators.latest import latest_movies, latest_revenues, one_row_per_title_date, tasks_for
 from marquee.operators.marts import movie_totals
 from marquee.operators.movies import movie_attributes
 from marquee.sources import tables
@@ -51,10 +51,23 @@ class Snapshot:
     def known_titles(self) -> DataFrame:
         return self.movies.select("title")
 
+    @cached_property
+    def figures(self) -> DataFrame:
+        """``revenues`` without the file name and load time, which the figures don't need.
+
+        They would take a third of the memory that the ranking needs.
+        """
+        raw = self.raw_revenues.drop("source_name", "stg_created_date")
+        return latest_revenues(raw, self.ranking_tasks)
+
+    @cached_property
+    def ranking_tasks(self) -> int:
+        return tasks_for(self.raw_revenues)
+
     @cached_property
     def title_date_rows(self) -> DataFrame:
-        """Revenues reduced to one row per ``(title, date)``, known movie or not."""
-        return one_row_per_title_date(self.revenues)
+        """Figures reduced to one row per ``(title, date)``, known movie or not."""
+        return one_row_per_title_date(self.figures)
 
     @cached_property
     def fact_rows(self) -> DataFrame:

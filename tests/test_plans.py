@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from marquee.operators import latest
 from marquee.plans import marts, model
 
 
@@ -35,3 +36,15 @@ def test_scan_prunes_columns_and_pushes_the_run_cutoff(spark, small):
 def test_movie_totals_aggregate_before_joining_attributes(spark, small):
     text = plan_text(marts.genre_revenues(spark, small))
     assert text.count("HashAggregate") >= 4
+
+
+def test_figures_are_ranked_without_lineage_and_by_more_tasks_for_more_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 100)
+    snap = model.snapshot(spark, small)
+    tasks = -(-snap.raw_revenues.count() // 100)
+    text = plan_text(snap.title_date_rows)
+    assert "hashpartitioning(date#" in text and f", {tasks}), REPARTITION_BY_NUM" in text
+    assert "source_name" not in text and "stg_created_date" not in text
+    expected = latest.one_row_per_title_date(latest.latest_revenues(snap.raw_revenues))
+    columns = snap.title_date_rows.columns
+    assert sorted(map(tuple, snap.title_date_rows.collect())) == sorted(map(tuple, expected.select(*columns).collect()))
