@@ -34,7 +34,15 @@ from marquee.operators.latest import one_row_per_title_date
 from marquee.operators.merge import AUDIT_COLUMNS, insert_new_members, upsert
 from marquee.operators.movies import IMDB_REVIEWER, movie_attributes, review_scores
 from marquee.sources.month_buckets import PARTS, PARTS_SCHEMA, stored_buckets, touched_parts, with_parts
-from marquee.sources.storage import exists, overwrite, overwrite_partitions, read_or_empty, run_together, write_once
+from marquee.sources.storage import (
+    exists,
+    overwrite,
+    overwrite_partitions,
+    read_in_small_parts,
+    read_or_empty,
+    run_together,
+    write_once,
+)
 from marquee.sources.tables import RAW_REVENUE_COLUMNS, RAW_REVENUE_SCHEMA
 
 _AUDIT = "created_date timestamp_ntz, updated_date timestamp_ntz"
@@ -121,7 +129,10 @@ class WarehouseStore:
         A replayed batch reuses what its first attempt committed, for example
         the fact changes computed against the fact before it was replaced.
         """
-        return write_once(df, f"{self.root}/_staging/{name}/v={version}")
+        return write_once(df, self.staged(name, version))
+
+    def staged(self, name: str, version: int) -> str:
+        return f"{self.root}/_staging/{name}/v={version}"
 
 
 def as_inserts(df: DataFrame) -> DataFrame:
@@ -351,10 +362,11 @@ def _merge_fact(store: WarehouseStore, version: int, source: DataFrame, now: dt.
     after = staged.select("movie_id", "date_id", "revenue", F.lit(1).alias("sign"))
     if exists(store.spark, store.path("fact_revenues")):
         # The merge reads the parts it replaces, so it is staged first.
-        changes, merged = run_together(
+        changes, _ = run_together(
             lambda: store.stage("fact_changes", version, before.unionByName(after)),
             lambda: store.stage("fact_parts", version, merged),
         )
+        merged = read_in_small_parts(store.spark, store.staged("fact_parts", version))
     else:
         changes = store.stage("fact_changes", version, before.unionByName(after))
     overwrite_partitions(merged, store.path("fact_revenues"), *PARTS)
