@@ -181,7 +181,7 @@ def movie_revenue_star(spark: SparkSession, folder: str) -> DataFrame:
     snap = snapshot(spark, folder)
     releases = movie_dates(snap.movies).select("title", "release_date")
     # The join itself keeps known movies only, and one title may hold a large share of the rows.
-    return spread_join(snap.title_date_rows, releases, "title", within="date").select(
+    return spread_join(snap.title_date_rows, releases, "title", within="date", tasks=snap.ranking_tasks).select(
         "title",
         "date",
         "revenue",
