@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from marquee.operators import latest
+from marquee.operators.validation import classify_records, data_records, typed_revenue
 from marquee.plans import marts, model
+from marquee.sources import tables
 
 
 def plan_text(df) -> str:
@@ -48,3 +50,8 @@ def test_figures_are_ranked_without_lineage_and_by_more_tasks_for_more_rows(spar
     expected = latest.one_row_per_title_date(latest.latest_revenues(snap.raw_revenues))
     columns = snap.title_date_rows.columns
     assert sorted(map(tuple, snap.title_date_rows.collect())) == sorted(map(tuple, expected.select(*columns).collect()))
+
+
+def test_a_record_is_split_once_for_all_rules(spark, small):
+    good = typed_revenue(classify_records(data_records(tables.revenue_lines(spark, small))))
+    assert plan_text(good.select("title")).count("regexp_extract_all(") == 1
