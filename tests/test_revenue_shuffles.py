@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.latest import latest_revenues, one_row_per_title_date
 from marquee.sources.tables import RAW_REVENUE_COLUMNS
-from marquee.streaming.latest import LatestRevenueStore, apply_revenue_batch
+from marquee.streaming.latest import LatestRevenueStore, apply_revenue_batch, changes_of, latest_with_stored
 
 MONTHS = 24
 
@@ -54,3 +54,10 @@ def test_stored_files_follow_months_and_not_tasks(spark, tmp_path, uncoalesced):
     assert files <= 2 * MONTHS
     expected = _rows(spark, 3).select(*RAW_REVENUE_COLUMNS)
     assert sorted(map(tuple, store.current(spark).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_logged_changes_are_plain_columns_of_the_ranked_rows(spark):
+    """Packing a row's old and new images into an array, to unpack it again, takes longer than the log's write."""
+    changes = changes_of(latest_with_stored(_rows(spark, 1), _rows(spark, 2)))
+    assert "Generate" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert changes.groupBy("_action", "_is_update").count().count() == 2
