@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import UNKNOWN_DISTRIBUTOR, known_distributor
 from marquee.operators.changes import INSERT, change_feed, new_images
-from marquee.operators.latest import one_row_per_title_date
+from marquee.operators.latest import one_row_per_title_date, tasks_for
 from marquee.operators.merge import AUDIT_COLUMNS, insert_new_members, upsert
 from marquee.operators.movies import IMDB_REVIEWER, movie_attributes, review_scores
 from marquee.sources.month_buckets import PARTS, PARTS_SCHEMA, stored_buckets, touched_parts, with_parts
@@ -74,6 +74,9 @@ MOVIE_DATE_KEYS = (
 )
 FACT_CHANGES_SCHEMA = "movie_id bigint, date_id date, revenue bigint, sign int"
 MOVIE_COMPARE = ["source_name", "position"]
+# What the fact takes from a revenue row. Ids, file names and load times, which take most of the
+# space, would only decide between rows that are equal in all of these.
+FACT_FIGURES = ["title", "date", "source_modified_date", "revenue", "theaters", "distributor"]
 
 
 @dataclass
@@ -278,23 +281,29 @@ def refresh(
     movie_keys = dim_movies.select("title", F.col("id").alias("movie_id"))
     # Revenue waiting for its movie, updated by this batch's new images.
     carried = prev.pending_revenues.join(rev_new.select("id", "date"), ["id", "date"], "left_anti").unionByName(rev_new)
-    titles = movie_keys.select("title")
-    ready = carried.join(titles, "title", "left_semi")
+    # The unknown titles are few next to the rows; stored, they are joined without sending the rows if small.
+    seen = prev.pending_revenues.select("title").unionByName(rev_new.select("title")).distinct()
+    unknown = store.stage("unknown_titles", version, seen.join(movie_keys, "title", "left_anti"))
+    is_unknown = carried["title"].eqNullSafe(unknown["title"])
     dim_reviews, pending = run_together(
         lambda: merge_reviews(store, version, prev, mov_new, dim_movies, dim_reviewers, now),
-        lambda: store.save("pending_revenues", version, carried.join(titles, "title", "left_anti")),
+        lambda: store.save("pending_revenues", version, carried.join(unknown, is_unknown, "left_semi")),
     )
 
-    touched = ready.select("title", "date")
+    touched = carried.join(unknown, is_unknown, "left_anti").select("title", "date")
     if current_revenues is None:
-        current = ready.repartition("date")  # sent once; only the dealt rows are sorted
+        # Sent once; only the dealt rows are sorted. Rows of unknown titles drop out with the keys below.
+        tasks = tasks_for(carried)
+        current = carried.select(*FACT_FIGURES)
+        current = current.repartition(tasks, "date") if tasks else current.repartition("date")
     elif "month" in current_revenues.columns:
         # A table partitioned by month is read only in the months touched.
         months = months_of(touched.select(F.trunc("date", "month").alias("month")))
-        current = current_revenues.where(F.col("month").isin(months)).join(touched, ["title", "date"], "left_semi")
+        current = current_revenues.where(F.col("month").isin(months)).select(*FACT_FIGURES)
+        current = current.join(touched, ["title", "date"], "left_semi")
     else:
-        current = current_revenues.join(touched, ["title", "date"], "left_semi")
-    winners = one_row_per_title_date(current.select(*RAW_REVENUE_COLUMNS))
+        current = current_revenues.select(*FACT_FIGURES).join(touched, ["title", "date"], "left_semi")
+    winners = one_row_per_title_date(current)
     distributor_keys = dim_distributors.select("distributor", F.col("id").alias("distributor_id"))
     fact_source = (
         winners.join(movie_keys, "title")

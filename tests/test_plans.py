@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from marquee.operators import latest
 from marquee.operators.validation import classify_records, data_records, typed_revenue
-from marquee.plans import marts, model
+from marquee.plans import marts, model, warehouse
 from marquee.sources import tables
 
 
@@ -55,3 +55,13 @@ def test_figures_are_ranked_without_lineage_and_by_more_tasks_for_more_rows(spar
 def test_a_record_is_split_once_for_all_rules(spark, small):
     good = typed_revenue(classify_records(data_records(tables.revenue_lines(spark, small))))
     assert plan_text(good.select("title")).count("regexp_extract_all(") == 1
+
+
+def test_the_fact_ranks_revenue_without_ids_and_file_names(spark, small, tmp_path, monkeypatch):
+    ranked, rank = [], warehouse.one_row_per_title_date
+    monkeypatch.setattr(warehouse, "one_row_per_title_date", lambda rows: ranked.append(rows.columns) or rank(rows))
+    snap = model.snapshot(spark, small)
+    store = warehouse.WarehouseStore(spark, str(tmp_path))
+    loaded = warehouse.full_load(store, snap.revenues, snap.movies, model.FIRST_RUN_AT)
+    assert loaded.fact_revenues.count() == snap.fact_rows.count()
+    assert len(ranked) == 1 and not {"id", "source_name", "stg_created_date"} & set(ranked[0])
