@@ -49,10 +49,13 @@ def latest_rows(df: DataFrame, keys: Sequence[str], newest_first: Sequence[str |
 
 
 def tasks_for(rows: DataFrame, others: int = 0) -> int:
-    """How many tasks rank ``rows`` and so many ``others`` in memory; 0 where the usual number is enough."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks rank ``rows`` and so many ``others`` in memory; 0 where one for each core is enough.
+
+    The usual number of shuffle partitions doesn't count. Spark merges them by their compressed
+    size, as long as each core has one, into tasks whose rows no longer fit in memory.
+    """
     needed = math.ceil((rows.count() + others) / ROWS_PER_TASK)
-    return needed if needed > usual else 0
+    return needed if needed > rows.sparkSession.sparkContext.defaultParallelism else 0
 
 
 def latest_revenues(raw: DataFrame, tasks: int = 0) -> DataFrame:

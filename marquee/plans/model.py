@@ -41,7 +41,7 @@ class Snapshot:
 
     @cached_property
     def revenues(self) -> DataFrame:
-        return latest_revenues(self.raw_revenues)
+        return latest_revenues(self.raw_revenues, self.ranking_tasks)
 
     @cached_property
     def movies(self) -> DataFrame:
@@ -105,7 +105,7 @@ class StagedSnapshot(Snapshot):
 
     @cached_property
     def revenues(self) -> DataFrame:
-        return overwrite(latest_revenues(self.raw_revenues), f"{self.root}/revenues_per_day")
+        return overwrite(latest_revenues(self.raw_revenues, self.ranking_tasks), f"{self.root}/revenues_per_day")
 
     @cached_property
     def movies(self) -> DataFrame:

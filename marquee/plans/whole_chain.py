@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.latest import latest_movies, latest_revenues
+from marquee.operators.latest import latest_movies, latest_revenues, tasks_for
 from marquee.plans.enrichment import OUTCOME_SCHEMA, EnrichmentStore, fetch_missing_metadata
 from marquee.plans.loads import MANIFEST_SCHEMA, LoadTables, load_revenue_files, loaded_tables
 from marquee.plans.marts import publish_marts
@@ -53,7 +53,7 @@ def refresh_from_files(
 
     load_revenue_files(records, loads, load_id=load_id)
     raw = history.select(*RAW_REVENUE_COLUMNS).unionByName(loaded_tables(spark, loads)[0])
-    revenues = overwrite(latest_revenues(raw), f"{root}/revenues_per_day/run={run}")
+    revenues = overwrite(latest_revenues(raw, tasks_for(raw)), f"{root}/revenues_per_day/run={run}")
 
     answered = read_or_empty(spark, lookups.outcomes, OUTCOME_SCHEMA).where((F.col("outcome") == "loaded") & (F.col("run") < run))
     for (earlier,) in answered.select("run").distinct().collect():  # one folder for each run

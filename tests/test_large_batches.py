@@ -36,3 +36,15 @@ def test_a_table_that_is_not_there_yet_needs_no_task(spark, tmp_path):
     joined = spark.range(5).join(nothing, "id", "left_anti")
     assert "Join" not in plan_text(joined) and "ExistingRDD" not in plan_text(joined)
     assert joined.count() == 5
+
+
+def test_ranking_tasks_do_not_depend_on_partitions_that_spark_merges(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 10)
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000")
+    try:
+        assert latest.tasks_for(spark.range(10 * cores)) == 0
+        assert latest.tasks_for(spark.range(10 * cores + 1)) == cores + 1
+    finally:
+        spark.conf.set(key, before)
